@@ -92,3 +92,27 @@ def shared_work_dir(spark: SparkSession, purpose: str) -> str:
             "spark.checkpoint.dir is not set; point it at shared storage before running jobs that write"
         )
     return f"{base.rstrip('/')}/recitalytics/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def midpoint_landing(raw: DataFrame) -> Column:
+    """The instant halfway between the first and the last landing, as a scalar subquery.
+
+    The default "past instant" of the as-of jobs: it splits the log's
+    landing history in two.
+    """
+    return raw.agg(
+        (F.min("extracted_at") + (F.max("extracted_at") - F.min("extracted_at")) / 2).alias("t")
+    ).scalar()
+
+
+def last_load_by(raw: DataFrame, t: Column) -> Column:
+    """The greatest load number landed at or before ``t``, as a scalar subquery."""
+    return raw.where(F.col("extracted_at") <= t).agg(F.max("load_id")).scalar()
+
+
+MIDPOINT_LANDING_SQL = (
+    "(select min(extracted_at) + (max(extracted_at) - min(extracted_at)) / 2 from recitation_log)"
+)
+LAST_LOAD_BY_MIDPOINT_SQL = (
+    f"(select max(load_id) from recitation_log where extracted_at <= {MIDPOINT_LANDING_SQL})"
+)
