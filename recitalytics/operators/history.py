@@ -104,10 +104,17 @@ def last_builds_per_day(requests: DataFrame) -> DataFrame:
     return days.where(after_day).groupBy("event_date").agg(F.max("requested_at").alias("last_build"))
 
 
-def late_rows_after_build(activity: DataFrame, requests: DataFrame) -> DataFrame:
-    """Per day: sessions that landed after the day's last scheduled build, so the daily table misses them."""
+def late_rows_after_build(raw: DataFrame, requests: DataFrame) -> DataFrame:
+    """Per day: sessions that landed after the day's last scheduled build, so the daily table misses them.
+
+    The per-day build times are bounded by the schedule, so the join to the
+    sessions is a broadcast once adaptive execution has measured them.
+    """
     builds = last_builds_per_day(requests)
-    missed = activity.join(builds, "event_date").where(F.col("extracted_at") > F.col("last_build"))
+    sessions = raw.where(
+        F.col("id").isNotNull() & F.col("recitation_timestamp").isNotNull()
+    ).withColumn("event_date", F.to_date("recitation_timestamp"))
+    missed = sessions.join(builds, "event_date").where(F.col("extracted_at") > F.col("last_build"))
     return missed.groupBy("event_date", "last_build").agg(
         F.count(F.lit(1)).alias("missed_rows"), F.count_distinct("id").alias("missed_ids")
     )
