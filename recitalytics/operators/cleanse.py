@@ -91,3 +91,15 @@ def activity_rows(raw: DataFrame) -> DataFrame:
     Repeated rows stay repeated and names compare exactly.
     """
     return cleanse(raw, with_day=True)
+
+
+def cleansed_with_landing(raw: DataFrame) -> DataFrame:
+    """Cleansed rows of every day with ``event_date`` and the row's landing time ``extracted_at``.
+
+    Used where the log must be read as it stood at several past instants at once.
+    """
+    return raw.where(has_id_and_time()).select(
+        *cleansed_columns(raw),
+        day_of(F.col("recitation_timestamp")).alias(DAY_PARTITION),
+        F.col("extracted_at").cast("timestamp_ntz").alias("extracted_at"),
+    )
