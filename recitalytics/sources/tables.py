@@ -154,3 +154,18 @@ def land_raw(
     return write_table(
         stamped, path, data_schema, "append", partition_by=("load_id",), table_name="raw log"
     )
+
+
+def land_loads(raw: DataFrame, path: str, first_load: int, last_load: int) -> None:
+    """Append the raw rows of loads ``first_load .. last_load`` to a load-partitioned landing folder.
+
+    Rows keep every column, including their own landing time and load
+    number; each load becomes one ``load_id=<n>`` folder.
+    """
+    rows = raw.where(F.col("load_id").between(first_load, last_load))
+    rows.write.mode("append").partitionBy("load_id").parquet(path)
+
+
+def load_ids(raw: DataFrame) -> list[int]:
+    """Load numbers present in the log, ascending (one per daily load, so a short list)."""
+    return sorted(r[0] for r in raw.select("load_id").distinct().collect() if r[0] is not None)
