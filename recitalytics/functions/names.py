@@ -8,6 +8,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 
 def fold_text(name: str | None) -> str | None:
@@ -17,7 +18,7 @@ def fold_text(name: str | None) -> str | None:
     return " ".join(unicodedata.normalize("NFC", name).lower().split())
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _fold_batch(names: pd.Series) -> pd.Series:
     return names.map(fold_text, na_action="ignore")
 

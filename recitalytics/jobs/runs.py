@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recitalytics.jobs.common import data_span, shared_work_dir
+from recitalytics.operators.cleanse import cleanse
 from recitalytics.operators.exports import exports_as_raw
+from recitalytics.operators.rollups import daily_rollup
 from recitalytics.plans import pipeline, replay, upsert
 from recitalytics.plans.builds import Warehouse
 from recitalytics.schemas import RAW_LOG_LANDED
@@ -62,3 +64,14 @@ def land_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     landed = feeds[0].unionByName(feeds[1])
     write_table(landed, path, RAW_LOG_LANDED, "append", table_name="raw log")
     return read_table(spark, path, RAW_LOG_LANDED).where(F.col("load_id") == load_no)
+
+
+def validate_on_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quick validation on up to 1,000 cleansed and 100 daily rows of the whole span.
+
+    The report is returned whatever it finds; failures are reported, not raised.
+    """
+    raw = read_raw_log(spark, data_dir)
+    start, end, now = data_span(raw)
+    cleansed = cleanse(raw, start, end)
+    return pipeline.validate_sample(spark, cleansed, daily_rollup(cleansed, now))

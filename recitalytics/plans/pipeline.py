@@ -165,3 +165,17 @@ def repair_late_days(
     daily = stage(daily_rollup(kept.drop(DAY_PARTITION), now))
     _write_days(spark, warehouse, kept, daily, good)
     return read_daily(spark, warehouse).where(F.col("event_date").isin(good))
+
+
+def validate_sample(
+    spark: SparkSession, cleansed: DataFrame, daily: DataFrame,
+    cleansed_rows: int = 1000, daily_rows: int = 100, raise_on_failure: bool = False,
+) -> DataFrame:
+    """The quick validation on an arbitrary sample: up to 1,000 cleansed and 100 daily rows.
+
+    Cheap but blind to most of the table: a repeated id is only seen when
+    both copies land in the sample.  ``validate_tables`` checks whole tables.
+    """
+    return validate_tables(
+        spark, cleansed.limit(cleansed_rows), daily.limit(daily_rows), raise_on_failure
+    )
