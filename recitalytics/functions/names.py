@@ -2,25 +2,35 @@
 
 from __future__ import annotations
 
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
 
-def fold_text(name: str | None) -> str | None:
-    """Unicode NFC, lower case, outer white space removed and inner runs collapsed to one space."""
-    if name is None:
-        return None
-    return " ".join(unicodedata.normalize("NFC", name).lower().split())
+def _folding():
+    """The folding rule as a row function and a batch function.
+
+    Both are created inside this function so that they travel to the Python
+    workers by value and the workers need nothing from this package.
+    """
+    import unicodedata
+
+    def fold_one(name: str) -> str:
+        return " ".join(unicodedata.normalize("NFC", name).lower().split())
+
+    def fold_batch(names: pd.Series) -> pd.Series:
+        return names.map(fold_one, na_action="ignore")
 
+    return fold_one, fold_batch
 
-@pandas_udf(StringType())
-def _fold_batch(names: pd.Series) -> pd.Series:
-    return names.map(fold_text, na_action="ignore")
+
+_fold_one, _fold_batch = _folding()
+
+
+def fold_text(name: str | None) -> str | None:
+    """Unicode NFC, lower case, outer white space removed and inner runs collapsed to one space."""
+    return None if name is None else _fold_one(name)
 
 
 def folded_name(name: Column) -> Column:
@@ -30,9 +40,5 @@ def folded_name(name: Column) -> Column:
     Python helper; callers apply it to distinct names after aggregation,
     never to every session row.
     """
-    return _fold_batch(name)
-
+    return pandas_udf(_fold_batch, StringType())(name)
 
-def spelling_key(name: Column) -> Column:
-    """Folding without Unicode normalisation, fully on the JVM (for pre-grouping)."""
-    return F.regexp_replace(F.lower(F.trim(name)), r"\s+", " ")

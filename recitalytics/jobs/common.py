@@ -61,18 +61,14 @@ def data_span(raw: DataFrame) -> tuple:
     """``(first event day, last event day, last landing time)`` as Python values.
 
     Jobs that write tables need concrete window bounds to lay out partitions,
-    so this one-row aggregate is fetched to the driver.
+    so this one-row aggregate (a single pass) is fetched to the driver.
     """
-    row = (
-        raw.where(F.col("id").isNotNull() & F.col("recitation_timestamp").isNotNull())
-        .agg(
-            F.min(F.to_date("recitation_timestamp")).alias("first"),
-            F.max(F.to_date("recitation_timestamp")).alias("last"),
-        )
-        .first()
-    )
-    landing = raw.agg(F.max("extracted_at").alias("t")).first()
-    return row["first"], row["last"], landing["t"]
+    usable = F.col("id").isNotNull() & F.col("recitation_timestamp").isNotNull()
+    day = F.when(usable, F.to_date("recitation_timestamp"))
+    row = raw.agg(
+        F.min(day).alias("first"), F.max(day).alias("last"), F.max("extracted_at").alias("t")
+    ).first()
+    return row["first"], row["last"], row["t"]
 
 
 def shared_work_dir(spark: SparkSession, purpose: str) -> str:

@@ -238,6 +238,22 @@ def mantra_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return names.mantra_name_variants(read_raw_log(spark, data_dir))
 
 
+MANTRA_NAME_VARIANTS_SQL = r"""
+with spellings as (
+    select mantra_name, count(*) as n from recitation_log
+    where mantra_name is not null and mantra_name <> '' group by 1
+),
+folded as (
+    select *, regexp_replace(regexp_replace(lower(nfc_normalize(mantra_name)), '^\s+|\s+$', '', 'g'),
+                             '\s+', ' ', 'g') as folded_name
+    from spellings
+)
+select folded_name, count(*) as spellings, cast(sum(n) as bigint) as "rows",
+       arg_min(mantra_name, (-n, mantra_name)) as top_spelling
+from folded group by folded_name having count(*) >= 2
+"""
+
+
 def device_version_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions, users and minutes per device family and app version in the newer exports."""
     return exports.device_version_usage(read_export(spark, data_dir, 2))
