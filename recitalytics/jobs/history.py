@@ -32,18 +32,21 @@ from recitalytics.sources.tables import (
     table_path,
 )
 
-# Daily rows over the whole span of event days, from a given set of raw rows
-# (``src``), stated in SQL.  ``{now}`` is the run time.
-DAILY_FROM_SQL = """
-src_clean as (
+def daily_cte(name: str, source: str, first: str, last: str, now: str) -> str:
+    """SQL common table expressions for the daily rows of ``[first, last]`` built from ``source``.
+
+    ``source`` names a relation with the raw log's columns; ``now`` is the run time.
+    """
+    return f"""
+{name}_clean as (
     select user_id, mantra_name, cast(recitation_timestamp as date) as event_date,
            cast(round(cast(trim("count") as decimal(38, 18))) as bigint) as "count",
            cast(round(duration_minutes) as bigint) as duration_minutes, recitation_timestamp
-    from src
+    from {source}
     where id is not null and recitation_timestamp is not null
       and cast(recitation_timestamp as date) between {first} and {last}
 ),
-daily as (
+{name} as (
     select user_id, mantra_name, event_date, count(*) as recitation_count,
            cast(sum("count") as bigint) as total_count,
            cast(sum(duration_minutes) as bigint) as total_duration_minutes,
@@ -51,7 +54,7 @@ daily as (
            min(recitation_timestamp) as first_recitation_timestamp,
            max(recitation_timestamp) as last_recitation_timestamp,
            {now} as processed_at
-    from src_clean group by user_id, mantra_name, event_date
+    from {name}_clean group by user_id, mantra_name, event_date
 )"""
 
 
@@ -85,7 +88,7 @@ DAILY_ROLLUP_AS_OF_TIME_SQL = (
     "with src as (select * from recitation_log where extracted_at <= "
     + MIDPOINT_LANDING_SQL
     + "),"
-    + DAILY_FROM_SQL.format(first=FIRST_DAY_SQL, last=LAST_DAY_SQL, now=MIDPOINT_LANDING_SQL)
+    + daily_cte("daily", "src", FIRST_DAY_SQL, LAST_DAY_SQL, MIDPOINT_LANDING_SQL)
     + "\nselect * from daily"
 )
 
@@ -103,7 +106,7 @@ LIFETIME_SUMMARY_AS_OF_LOAD_SQL = (
     "with src as (select * from recitation_log where load_id <= "
     + LAST_LOAD_BY_MIDPOINT_SQL
     + "),"
-    + DAILY_FROM_SQL.format(first=FIRST_DAY_SQL, last=LAST_DAY_SQL, now=LAST_LANDING_SQL)
+    + daily_cte("daily", "src", FIRST_DAY_SQL, LAST_DAY_SQL, LAST_LANDING_SQL)
     + """
 select user_id, mantra_name, count(distinct event_date) as days_active, count(*) as total_sessions,
        cast(sum(recitation_count) as bigint) as total_recitations,
@@ -311,9 +314,7 @@ bounds as (
     select min(cast(recitation_timestamp as date)) as first, max(cast(recitation_timestamp as date)) as last
     from src where id is not null
 ),"""
-    + DAILY_FROM_SQL.format(
-        first="(select first from bounds)", last="(select last from bounds)", now=LAST_LANDING_SQL
-    )
+    + daily_cte("daily", "src", "(select first from bounds)", "(select last from bounds)", LAST_LANDING_SQL)
     + "\nselect * from daily"
 )
 

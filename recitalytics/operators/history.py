@@ -210,3 +210,25 @@ def quarantine_split(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     quarantined = labelled.where(F.col("reason").isNotNull())
     passing = labelled.where(F.col("reason").isNull()).select(*RAW_COLUMNS)
     return quarantined, passing
+
+
+def unbuilt_days(raw: DataFrame, requests: DataFrame) -> DataFrame:
+    """Event days with sessions that no valid window build requested after the day ended.
+
+    Such days were never built by the schedule; only a backfill or a manual
+    range can fill them.  The per-day build table is bounded by the
+    schedule; the anti join keeps the days it lacks.
+    """
+    sessions = raw.where(F.col("id").isNotNull() & F.col("recitation_timestamp").isNotNull())
+    per_day = sessions.groupBy(F.to_date("recitation_timestamp").alias("event_date")).agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.min("extracted_at").alias("first_landing"),
+        F.max("extracted_at").alias("last_landing"),
+    )
+    return per_day.join(last_builds_per_day(requests), "event_date", "left_anti")
+
+
+def quarantine_by_load(raw: DataFrame) -> DataFrame:
+    """Per load and quarantine reason: how many rows the quarantine holds back."""
+    labelled = label_quarantine(raw).where(F.col("reason").isNotNull())
+    return labelled.groupBy("load_id", "reason").agg(F.count(F.lit(1)).alias("rows"))

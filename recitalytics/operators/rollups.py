@@ -178,3 +178,34 @@ def inactive_users(activity: DataFrame, as_of: dt.date | str, gap_days: int = 14
         "last_activity_date",
         F.datediff(as_of_col, F.col("last_activity_date")).cast("bigint").alias("days_inactive"),
     )
+
+
+DRIFT_MEASURES = ("recitation_count", "total_count", "total_duration_minutes")
+
+
+def daily_drift(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Daily rows that differ between two versions of the daily table.
+
+    Rows are matched on user, mantra and day with NULL equal to NULL; a row
+    only in ``after`` is ``added``, only in ``before`` is ``removed``, and in
+    both with any measure different is ``changed``.
+    """
+    keys = ("user_id", "mantra_name", "event_date")
+    left = before.select(*keys, *[F.col(m).alias(f"before_{m}") for m in DRIFT_MEASURES]).withColumn("_b", F.lit(True))
+    right = after.select(*[F.col(k).alias(f"_{k}") for k in keys], *[F.col(m).alias(f"after_{m}") for m in DRIFT_MEASURES]).withColumn("_a", F.lit(True))
+    cond = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+    joined = left.join(right, cond, "full_outer")
+    differs = F.lit(False)
+    for m in DRIFT_MEASURES:
+        differs = differs | ~F.col(f"before_{m}").eqNullSafe(F.col(f"after_{m}"))
+    change = (
+        F.when(F.col("_b").isNull(), F.lit("added"))
+        .when(F.col("_a").isNull(), F.lit("removed"))
+        .when(differs, F.lit("changed"))
+    )
+    return joined.withColumn("change", change).where(F.col("change").isNotNull()).select(
+        *[F.coalesce(F.col(k), F.col(f"_{k}")).alias(k) for k in keys],
+        *[F.col(f"before_{m}") for m in DRIFT_MEASURES],
+        *[F.col(f"after_{m}") for m in DRIFT_MEASURES],
+        "change",
+    )
