@@ -10,7 +10,6 @@ the same table) but not atomic across days.
 from __future__ import annotations
 
 import datetime as dt
-import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +17,6 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from recitalytics.schemas import DAY_PARTITION
 
-_DAY_DIR = re.compile(r"/" + DAY_PARTITION + r"=(\d{4}-\d{2}-\d{2})/")
-
 
 def stage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
@@ -30,37 +27,23 @@ def stage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def stored_days(spark: SparkSession, path: str, schema: StructType) -> set[dt.date]:
-    """Days that have data files in a day-partitioned table (empty set if there is no table).
-
-    Only the file listing is used; no data file is opened.
-    """
-    try:
-        files = spark.read.schema(schema).parquet(path).inputFiles()
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return set()
-        raise
-    days = set()
-    for f in files:
-        m = _DAY_DIR.search(f)
-        if m and f.rsplit("/", 1)[-1].startswith("part-"):
-            days.add(dt.date.fromisoformat(m.group(1)))
-    return days
-
-
-def days_with_rows(spark: SparkSession, path: str, schema: StructType) -> set[dt.date]:
-    """Days that hold at least one row (an emptied day has files but no rows).
+def days_with_rows(
+    spark: SparkSession, path: str, schema: StructType,
+    start: dt.date | None = None, end: dt.date | None = None,
+) -> set[dt.date]:
+    """Days of ``[start, end]`` (or of the whole table) that hold at least one row.
 
-    Only the partition column is selected, so the scan reads file footers,
-    not row data; the result is bounded by the number of days.
+    Only the partition column is selected, so the scan is pruned to the
+    window's folders and reads file footers, not row data; an emptied day
+    has no rows and is not returned.  The result is bounded by the number
+    of days.
     """
-    table = read_days(spark, path, schema)
+    table = read_days(spark, path, schema, start=start, end=end)
     return {r[0] for r in table.select(DAY_PARTITION).distinct().collect()}
 
 
 def read_days(
-    spark: SparkSession, path: str, schema: StructType, days: DataFrame | None = None,
+    spark: SparkSession, path: str, schema: StructType,
     start: dt.date | None = None, end: dt.date | None = None,
 ) -> DataFrame:
     """Rows of a day-partitioned table, optionally only ``[start, end]``.
@@ -111,7 +94,9 @@ def replace_days(
         .parquet(path)
     )
     empty_schema = StructType([f for f in schema.fields if f.name != DAY_PARTITION])
-    vanished = (stored_days(spark, path, schema) & set(window_days)) - set(new_days)
+    window = set(window_days)
+    still_stored = days_with_rows(spark, path, schema, min(window), max(window)) if window else set()
+    vanished = (still_stored & window) - set(new_days)
     for day in sorted(vanished):
         spark.createDataFrame([], empty_schema).write.mode("overwrite").parquet(
             f"{path.rstrip('/')}/{DAY_PARTITION}={day.isoformat()}"
