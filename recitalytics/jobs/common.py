@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recitalytics.operators.cleanse import activity_rows
+from recitalytics.sources.locations import fresh_folder
 from recitalytics.sources.tables import read_raw_log
 
 # Cleansed rows of every day, stated in SQL for the independent checks:
@@ -72,22 +71,8 @@ def data_span(raw: DataFrame) -> tuple:
 
 
 def shared_work_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder for a job's tables under the cluster's shared checkpoint folder.
-
-    The folder comes from the session's ``spark.checkpoint.dir``, which a
-    cluster points at storage every executor can reach.
-    """
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        try:
-            base = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            base = None
-    if not base:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage before running jobs that write"
-        )
-    return f"{base.rstrip('/')}/recitalytics/{purpose}-{uuid.uuid4().hex[:12]}"
+    """A fresh folder for a job's tables under the cluster's shared checkpoint folder."""
+    return fresh_folder(spark, purpose)
 
 
 def midpoint_landing(raw: DataFrame) -> Column:

@@ -16,20 +16,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from recitalytics.schemas import DAY_PARTITION
+from recitalytics.sources.locations import fresh_folder
 
 
 def stage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+    """Materialise ``df`` as Parquet in the shared checkpoint folder and cut its lineage.
 
     Audits and writes then read the staged files instead of recomputing the
-    plan, and a task lost after this point restarts from the staged data.
+    plan; a task lost after this point restarts from the staged files; and
+    because the stage is columnar, an audit that needs four columns reads
+    only those four.
     """
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = fresh_folder(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def days_with_rows(
     spark: SparkSession, path: str, schema: StructType,
     start: dt.date | None = None, end: dt.date | None = None,
+    excluding: set[dt.date] | None = None,
 ) -> set[dt.date]:
     """Days of ``[start, end]`` (or of the whole table) that hold at least one row.
 
@@ -39,6 +46,8 @@ def days_with_rows(
     of days.
     """
     table = read_days(spark, path, schema, start=start, end=end)
+    if excluding:
+        table = table.where(~F.col(DAY_PARTITION).isin(sorted(excluding)))
     return {r[0] for r in table.select(DAY_PARTITION).distinct().collect()}
 
 
@@ -95,7 +104,11 @@ def replace_days(
     )
     empty_schema = StructType([f for f in schema.fields if f.name != DAY_PARTITION])
     window = set(window_days)
-    still_stored = days_with_rows(spark, path, schema, min(window), max(window)) if window else set()
+    # Only the window's folders without new rows are read: they are the candidates to empty.
+    still_stored = (
+        days_with_rows(spark, path, schema, min(window), max(window), excluding=set(new_days))
+        if window else set()
+    )
     vanished = (still_stored & window) - set(new_days)
     for day in sorted(vanished):
         spark.createDataFrame([], empty_schema).write.mode("overwrite").parquet(
