@@ -164,9 +164,14 @@ def replay_run_requests(
 
     final_cleansed, final_daily = _materialise(spark, cleansed, winners)
     final_daily = stage(final_daily)
-    (final_cleansed.write.mode("overwrite").partitionBy(DAY_PARTITION)
-        .parquet(warehouse.path(CLEANSED_SPEC)))
-    final_daily.write.mode("overwrite").partitionBy(DAY_PARTITION).parquet(warehouse.path(DAILY_SPEC))
+    for rows, spec in ((final_cleansed, CLEANSED_SPEC), (final_daily, DAILY_SPEC)):
+        (
+            rows.hint("rebalance", DAY_PARTITION)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "static")
+            .partitionBy(DAY_PARTITION)
+            .parquet(warehouse.path(spec))
+        )
     if at_last_full is not None:
         full_winners, full_at = at_last_full
         _, daily_then = _materialise(spark, cleansed, full_winners)
