@@ -208,6 +208,33 @@ def cleanse_drop_summary(raw: DataFrame) -> DataFrame:
     )
 
 
+# ------------------------------------------------------------ invariants
+
+
+def lifetime_invariants(cleansed: DataFrame, lifetime: DataFrame) -> DataFrame:
+    """Law checks of a lifetime summary against the cleansed rows it came from."""
+    per_row = lifetime.agg(
+        F.count_if(F.col("total_sessions") != F.col("days_active")).alias("sessions_equal_days"),
+        F.count_if(F.col("days_active") > F.col("days_span")).alias("days_within_span"),
+        F.coalesce(F.sum("total_recitations"), F.lit(0)).alias("recitations"),
+    )
+    cleansed_rows = cleansed.agg(F.count(F.lit(1))).scalar()
+    repeated_keys = audit_grain(lifetime, ("user_id", "mantra_name")).agg(F.count(F.lit(1))).scalar()
+    checks = per_row.select(
+        F.col("sessions_equal_days"),
+        F.col("days_within_span"),
+        F.when(F.col("recitations") != cleansed_rows, 1).otherwise(0).alias("recitations_match"),
+        repeated_keys.alias("keys_unique"),
+    )
+    names = ["sessions_equal_days", "days_within_span", "recitations_match", "keys_unique"]
+    return checks.select(
+        F.inline(F.array(*[
+            F.struct(F.lit(n).alias("check_name"), F.col(n).cast("bigint").alias("violations"))
+            for n in names
+        ]))
+    ).withColumn("status", F.when(F.col("violations") > 0, "fail").otherwise("pass"))
+
+
 # -------------------------------------------------------------- validation
 
 

@@ -17,7 +17,7 @@ from recitalytics.operators import quality
 from recitalytics.operators.cleanse import cleanse
 from recitalytics.operators.rollups import daily_rollup, lifetime_summary
 from recitalytics.plans.refresh import days_between, read_days, replace_days, stage
-from recitalytics.schemas import CLEANSED_SPEC, DAILY_SPEC, DAY_PARTITION, LIFETIME_SPEC, TableSpec
+from recitalytics.schemas import CLEANSED_SPEC, DAILY_SPEC, LIFETIME_SPEC, TableSpec
 from recitalytics.sources.tables import read_table
 
 log = logging.getLogger(__name__)
