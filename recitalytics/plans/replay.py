@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from recitalytics.operators import quality
 from recitalytics.operators.cleanse import cleansed_with_landing
 from recitalytics.operators.rollups import lifetime_summary
-from recitalytics.plans.builds import Warehouse
+from recitalytics.plans.builds import Warehouse, read_daily
 from recitalytics.plans.refresh import days_between, stage
 from recitalytics.schemas import CLEANSED_SPEC, DAILY_SPEC, DAY_PARTITION, LIFETIME_SPEC, RUN_REQUESTS
 
@@ -147,23 +147,64 @@ def _materialise(spark: SparkSession, rows: DataFrame, winners: dict) -> tuple[D
     return cleansed, daily
 
 
+DECISIONS = "scope string, event_date date, run_id bigint, requested_at timestamp_ntz"
+
+
+def _store_decisions(spark: SparkSession, path: str, winners: dict, at_last_full) -> None:
+    rows = [("final", d, run_id, at) for d, (run_id, at) in sorted(winners.items())]
+    if at_last_full is not None:
+        full_winners, full_at = at_last_full
+        rows += [("at_full", d, run_id, at) for d, (run_id, at) in sorted(full_winners.items())]
+        rows.append(("full_run", None, None, full_at))
+    spark.createDataFrame(rows, DECISIONS).write.mode("overwrite").parquet(path)
+
+
+def _load_decisions(spark: SparkSession, path: str):
+    """Decisions stored by an earlier, interrupted replay, or ``None``."""
+    try:
+        rows = spark.read.schema(DECISIONS).parquet(path).collect()
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc):
+            return None
+        raise
+    winners = {r.event_date: (r.run_id, r.requested_at) for r in rows if r.scope == "final"}
+    full_at = [r.requested_at for r in rows if r.scope == "full_run"]
+    at_last_full = None
+    if full_at:
+        full_winners = {r.event_date: (r.run_id, r.requested_at) for r in rows if r.scope == "at_full"}
+        at_last_full = (full_winners, full_at[0])
+    return winners, at_last_full
+
+
 def replay_run_requests(
     spark: SparkSession, raw: DataFrame, requests: DataFrame, warehouse: Warehouse
 ) -> DataFrame:
-    """Replay every requested run in order from empty tables; return the final daily table."""
-    log_path = f"{warehouse.root.rstrip('/')}/replay/log"
+    """Replay every requested run in order from empty tables; return the final daily table.
+
+    The outcome of every request and the resulting winner of every day are
+    stored before any table is written; a replay restarted after a stop
+    finds them and goes straight to writing the tables.
+    """
+    base = f"{warehouse.root.rstrip('/')}/replay"
     cleansed = stage(cleansed_with_landing(raw))
-    request_rows = [r.asDict() for r in requests.select(*RUN_REQUESTS.fieldNames()).collect()]
-    per_day_df, per_window_df = request_facts(cleansed, requests)
-    per_day = {(r["run_id"], r[DAY_PARTITION]): (r["rows"], r["day_violations"]) for r in per_day_df.collect()}
-    per_window = {r["run_id"]: r["window_violations"] for r in per_window_df.collect()}
-    log_rows, winners, at_last_full = decide(request_rows, per_day, per_window)
-    spark.createDataFrame(log_rows, REPLAY_LOG).write.mode("overwrite").parquet(log_path)
-    for row in log_rows:
-        log.info("request %s (%s, %s): %s", row[0], row[2], row[1], row[3])
+    stored = _load_decisions(spark, f"{base}/decisions")
+    if stored is None:
+        request_rows = [r.asDict() for r in requests.select(*RUN_REQUESTS.fieldNames()).collect()]
+        per_day_df, per_window_df = request_facts(cleansed, requests)
+        per_day = {
+            (r["run_id"], r[DAY_PARTITION]): (r["rows"], r["day_violations"]) for r in per_day_df.collect()
+        }
+        per_window = {r["run_id"]: r["window_violations"] for r in per_window_df.collect()}
+        log_rows, winners, at_last_full = decide(request_rows, per_day, per_window)
+        spark.createDataFrame(log_rows, REPLAY_LOG).write.mode("overwrite").parquet(f"{base}/log")
+        for row in log_rows:
+            log.info("request %s (%s, %s): %s", row[0], row[2], row[1], row[3])
+        _store_decisions(spark, f"{base}/decisions", winners, at_last_full)
+    else:
+        winners, at_last_full = stored
+        log.info("resuming replay from stored decisions")
 
     final_cleansed, final_daily = _materialise(spark, cleansed, winners)
-    final_daily = stage(final_daily)
     for rows, spec in ((final_cleansed, CLEANSED_SPEC), (final_daily, DAILY_SPEC)):
         (
             rows.hint("rebalance", DAY_PARTITION)
@@ -176,5 +217,4 @@ def replay_run_requests(
         full_winners, full_at = at_last_full
         _, daily_then = _materialise(spark, cleansed, full_winners)
         lifetime_summary(daily_then, full_at).write.mode("overwrite").parquet(warehouse.path(LIFETIME_SPEC))
-    return final_daily
-
+    return read_daily(spark, warehouse)

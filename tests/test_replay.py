@@ -79,3 +79,11 @@ def test_replay_equals_sequential_builds(spark, scratch_dir):
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
     days = {r.event_date for r in got.collect()}
     assert D(2024, 3, 3) not in days and D(2024, 3, 5) in days
+
+
+def test_a_restarted_replay_reuses_its_decisions(spark, scratch_dir):
+    raw, requests = _raw(spark), _requests(spark)
+    warehouse = Warehouse(f"{scratch_dir}/replay")
+    first = replay_run_requests(spark, raw, requests, warehouse).collect()
+    again = replay_run_requests(spark, raw, requests.limit(0), warehouse).collect()
+    assert sorted(map(tuple, first)) == sorted(map(tuple, again))
