@@ -20,12 +20,13 @@ def lower_quantile(df: DataFrame, keys: list[str], value: str, q: float, out: st
     """Per group of ``keys``: the value at position ``ceil(q * n)`` in ascending order.
 
     ``value`` must be a whole-number column (for example microseconds);
-    NULL values are ignored.  Returns ``keys`` and ``out``.
+    NULL values are ignored.  Returns ``keys`` and ``out``.  The input is
+    read twice: once for the bucket counts (from which the group sizes
+    follow) and once for the values of the chosen buckets.
     """
-    vals = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("bigint").alias("v"))
-    vals = vals.withColumn("bucket", F.shiftright(F.col("v"), COARSE_SHIFT))
-    sizes = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    target = sizes.select(*keys, F.greatest(F.ceil(F.col("n") * F.lit(q)), F.lit(1)).alias("k"))
+    vals = df.where(F.col(value).isNotNull()).select(
+        *keys, F.col(value).cast("bigint").alias("v")
+    ).withColumn("bucket", F.shiftright(F.col("v"), COARSE_SHIFT))
 
     def locate(counts: DataFrame, order_col: str) -> DataFrame:
         running = Window.partitionBy(*keys).orderBy(order_col).rowsBetween(
@@ -35,12 +36,16 @@ def lower_quantile(df: DataFrame, keys: list[str], value: str, q: float, out: st
             (F.col("upto") - F.col("c") < F.col("k")) & (F.col("k") <= F.col("upto"))
         )
 
-    buckets = vals.groupBy(*keys, "bucket").agg(F.count(F.lit(1)).alias("c")).join(target, keys)
+    per_bucket = vals.groupBy(*keys, "bucket").agg(F.count(F.lit(1)).alias("c"))
+    group = Window.partitionBy(*keys)
+    buckets = per_bucket.withColumn(
+        "k", F.greatest(F.ceil(F.sum("c").over(group) * F.lit(q)), F.lit(1))
+    )
     chosen = locate(buckets, "bucket").select(
         *keys, "bucket", (F.col("k") - (F.col("upto") - F.col("c"))).alias("k")
     )
     exact = (
-        vals.join(chosen, [*keys, "bucket"], "left_semi")
+        vals.join(chosen.select(*keys, "bucket"), [*keys, "bucket"], "left_semi")
         .groupBy(*keys, "bucket", "v")
         .agg(F.count(F.lit(1)).alias("c"))
         .join(chosen, [*keys, "bucket"])
