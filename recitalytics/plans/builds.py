@@ -37,7 +37,7 @@ class Warehouse:
         return spec.path(self.root)
 
 
-def _as_date(value) -> dt.date:
+def as_date(value) -> dt.date:
     if isinstance(value, dt.datetime):
         return value.date()
     if isinstance(value, dt.date):
@@ -62,7 +62,7 @@ def build_cleansed_window(
     Returns the stored cleansed rows of the window.  Raises ``AuditFailed``
     (writing nothing) on a NULL id, user, mantra or time, or a repeated id.
     """
-    start, end = _as_date(start), _as_date(end)
+    start, end = as_date(start), as_date(end)
     staged = stage(cleanse(raw, start, end, with_day=True))
     check_audits(staged, CLEANSED_SPEC)
     path = warehouse.path(CLEANSED_SPEC)
@@ -79,7 +79,7 @@ def build_daily_window(
 
     Returns the stored daily rows of the window.
     """
-    start, end = _as_date(start), _as_date(end)
+    start, end = as_date(start), as_date(end)
     cleansed = build_cleansed_window(spark, raw, warehouse, start, end)
     staged = stage(daily_rollup(cleansed, now, start, end))
     check_audits(staged, DAILY_SPEC)
@@ -91,14 +91,14 @@ def read_daily(spark: SparkSession, warehouse: Warehouse, start=None, end=None)
     """Stored daily rows, optionally of one window (pruned to its day folders)."""
     return read_days(
         spark, warehouse.path(DAILY_SPEC), DAILY_SPEC.schema,
-        start=_as_date(start) if start else None, end=_as_date(end) if end else None,
+        start=as_date(start) if start else None, end=as_date(end) if end else None,
     ).select(*DAILY_SPEC.columns)
 
 
 def read_cleansed(spark: SparkSession, warehouse: Warehouse, start=None, end=None) -> DataFrame:
     return read_days(
         spark, warehouse.path(CLEANSED_SPEC), CLEANSED_SPEC.schema,
-        start=_as_date(start) if start else None, end=_as_date(end) if end else None,
+        start=as_date(start) if start else None, end=as_date(end) if end else None,
     ).select(*CLEANSED_SPEC.columns)
 
 

@@ -16,7 +16,7 @@ from recitalytics.operators.rollups import daily_rollup
 from recitalytics.plans.builds import (
     AuditFailed,
     Warehouse,
-    _as_date,
+    as_date,
     build_daily_window,
     check_audits,
     read_cleansed,
@@ -28,19 +28,17 @@ from recitalytics.schemas import CHECK_REPORT, CLEANSED_SPEC, DAILY_SPEC, DAY_PA
 
 log = logging.getLogger(__name__)
 
-RUN_RESULT = "status string, reason string, completed_at timestamp_ntz"
-
-
 def run_transformations(
-    spark: SparkSession, raw: DataFrame, warehouse: Warehouse, start, end, now
+    spark: SparkSession, raw: DataFrame, warehouse: Warehouse, start, end, now, freshness_row=None
 ) -> DataFrame:
     """Check freshness, then build the cleansed and daily windows and rebuild the lifetime summary.
 
     An empty raw log skips every write.  Stale data still builds; staleness
     is reported, not enforced.  Any failed audit raises, leaving the table
-    whose audit failed (and the ones after it) unchanged.
+    whose audit failed (and the ones after it) unchanged.  A freshness row
+    already computed by the caller can be passed in to save a scan.
     """
-    fresh = quality.freshness(raw, now).first()
+    fresh = freshness_row if freshness_row is not None else quality.freshness(raw, now).first()
     log.info("raw freshness: %s (%s rows)", fresh["status"], fresh["record_count"])
     if fresh["status"] == "empty":
         result = [("skipped", "raw table is empty")]
@@ -80,7 +78,7 @@ def full_run(
         "recitation_log", "freshness", "created_at",
         0 if fresh["status"] == "fresh" else 1, fresh["status"],
     )
-    outcome = run_transformations(spark, raw, warehouse, start, end, now).first()
+    outcome = run_transformations(spark, raw, warehouse, start, end, now, freshness_row=fresh).first()
     rows = [freshness_row]
     if outcome["status"] != "skipped":
         report = validate_all(spark, warehouse, raise_on_failure=True)
@@ -106,7 +104,7 @@ def backfill_missing_days(
     are compared on the driver.  Every missing day is audited; if any fails
     nothing is written.  Returns one row per built day with its daily row count.
     """
-    start, end = _as_date(start), _as_date(end)
+    start, end = as_date(start), as_date(end)
     cleansed = cleanse(raw, start, end, with_day=True)
     source_days = {r[0] for r in cleansed.select(DAY_PARTITION).distinct().collect()}
     built = days_with_rows(spark, warehouse.path(DAILY_SPEC), DAILY_SPEC.schema)
