@@ -18,28 +18,37 @@ LATEST_SCHEMA = columns_schema(
 )
 
 
-def read_latest(spark: SparkSession, path: str) -> DataFrame:
+def _stored(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.schema(LATEST_SCHEMA).parquet(path)
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc):
-            return spark.createDataFrame([], LATEST_SCHEMA)
+            return None
         raise
 
 
+def read_latest(spark: SparkSession, path: str) -> DataFrame:
+    stored = _stored(spark, path)
+    return stored if stored is not None else spark.createDataFrame([], LATEST_SCHEMA)
+
+
 def merge_latest_versions(spark: SparkSession, path: str, updates: DataFrame) -> DataFrame:
     """Upsert raw rows into the table of latest versions keyed on ``id``.
 
     Stored rows and new rows compete under the same ordering (latest
     ``updated_at``, then landing time, then load); ``versions`` adds up the
     rows each id has had.  The merged result is staged before the stored
-    table is replaced, because the merge reads the table it overwrites.
+    table is replaced, because the merge reads the table it overwrites;
+    the first merge into a new table writes directly.
     """
-    stored = read_latest(spark, path)
+    stored = _stored(spark, path)
     incoming = updates.where(F.col("id").isNotNull()).select(
         *RAW_COLUMNS, F.lit(1).cast("bigint").alias("versions")
     )
-    merged = stage(latest_version_per_id(stored.unionByName(incoming), versions_column="versions"))
-    merged.write.mode("overwrite").parquet(path)
+    if stored is None:
+        latest_version_per_id(incoming, versions_column="versions").write.parquet(path)
+    else:
+        merged = stage(latest_version_per_id(stored.unionByName(incoming), versions_column="versions"))
+        merged.write.mode("overwrite").parquet(path)
     log.info("merged latest versions into %s", path)
     return read_latest(spark, path)
