@@ -113,3 +113,19 @@ def test_empty_raw_skips_the_build(spark, scratch_dir):
     row = run_transformations(spark, empty, warehouse, *WINDOW, NOW).first()
     assert (row.status, row.reason) == ("skipped", "raw table is empty")
     assert read_daily(spark, warehouse).count() == 0
+
+
+def test_nightly_run_quarantines_then_builds_the_day(spark, odd_dir, scratch_dir):
+    from recitalytics.plans.nightly import nightly_run
+    from recitalytics.plans.quarantine import read_quarantine
+    from recitalytics.sources.tables import read_raw_log
+
+    warehouse = Warehouse(scratch_dir)
+    raw = read_raw_log(spark, odd_dir)
+    report = nightly_run(spark, raw, warehouse, "2025-03-10", "2025-03-11 03:00:00").collect()
+    assert report[0].check_name == "freshness"
+    assert all(r.status == "pass" for r in report[1:])
+    assert {r.event_date for r in read_daily(spark, warehouse).collect()} == {D(2025, 3, 10)}
+    stored = read_quarantine(spark, f"{scratch_dir}/quarantine/raw_rows")
+    assert stored.count() + read_cleansed(spark, warehouse).count() <= raw.count()
+    assert stored.where("reason is null").count() == 0 and stored.count() > 0
