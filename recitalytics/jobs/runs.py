@@ -62,7 +62,7 @@ def land_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     create_table(spark, path, RAW_LOG_LANDED)
     feeds = [exports_as_raw(read_export(spark, data_dir, v), stamp["t"], load_no) for v in (1, 2)]
     landed = feeds[0].unionByName(feeds[1])
-    write_table(landed, path, RAW_LOG_LANDED, "append", table_name="raw log")
+    write_table(landed, path, RAW_LOG_LANDED, "append", table_name="raw log", must_exist=True)
     return read_table(spark, path, RAW_LOG_LANDED).where(F.col("load_id") == load_no)
 
 

@@ -105,14 +105,21 @@ def write_table(
     mode: str = "append",
     partition_by: tuple[str, ...] = (),
     table_name: str | None = None,
+    must_exist: bool = False,
 ) -> int:
     """Append rows to, or replace all rows of, a table; returns and logs the rows written.
 
-    The count is taken with an observation during the write itself, so it
-    costs no second pass over the data.
+    The frame must carry every declared column (extra columns are dropped
+    and types are cast to the declared ones), because Parquet itself would
+    accept any schema.  With ``must_exist`` the table must already have been
+    created, so a mistyped path fails instead of starting a new table.  The
+    count is taken with an observation during the write itself, so it costs
+    no second pass over the data.
     """
     if mode not in WRITE_MODES:
         raise ValueError(f"mode must be one of {WRITE_MODES}, not {mode!r}")
+    if must_exist and not stored_columns(df.sparkSession, path):
+        raise ValueError(f"table {table_name or path} does not exist; create it first")
     checked = _check_frame(df, schema, partition_by)
     obs = Observation("rows_written")
     writer = checked.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode)
