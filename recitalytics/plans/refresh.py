@@ -46,8 +46,9 @@ def days_with_rows(
     of days.
     """
     table = read_days(spark, path, schema, start=start, end=end)
-    if excluding:
-        table = table.where(~F.col(DAY_PARTITION).isin(sorted(excluding)))
+    known = sorted(d for d in (excluding or ()) if d is not None)
+    if known:
+        table = table.where(~F.col(DAY_PARTITION).isin(known))
     return {r[0] for r in table.select(DAY_PARTITION).distinct().collect()}
 
 

@@ -1,4 +1,16 @@
-"""Keeping a stored table of the latest version of every session id."""
+"""Keeping a stored table of the latest version of every session id.
+
+The table is partitioned by the session's day (``event_date``, the calendar
+day of ``recitation_timestamp``; sessions without a time go to the NULL
+partition).  Re-sent and edited sessions arrive close to their session day,
+so a merge rewrites only the days its rows touch instead of the whole table:
+
+1. the ids of the incoming rows are looked up in the stored table, reading
+   only the ``id`` column and the partition value, to find the days where
+   those ids live now (an edit may have moved a session to another day);
+2. the stored rows of those days and the incoming rows compete per id;
+3. the affected days are replaced, and a day left without rows is emptied.
+"""
 
 from __future__ import annotations
 
@@ -6,21 +18,24 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from recitalytics.operators.history import RAW_COLUMNS, latest_version_per_id
-from recitalytics.plans.refresh import stage
-from recitalytics.schemas import RAW_LOG, columns_schema
+from recitalytics.plans.refresh import replace_days, stage
+from recitalytics.schemas import DAY_PARTITION, RAW_LOG, columns_schema
 
 log = logging.getLogger(__name__)
 
 LATEST_SCHEMA = columns_schema(
     ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in RAW_LOG.fields) + ", versions bigint"
 )
+_STORED_SCHEMA = StructType(list(LATEST_SCHEMA.fields) + [StructField(DAY_PARTITION, DateType(), True)])
+_NULL_DAY_FOLDER = f"{DAY_PARTITION}=__HIVE_DEFAULT_PARTITION__"
 
 
 def _stored(spark: SparkSession, path: str) -> DataFrame | None:
     try:
-        return spark.read.schema(LATEST_SCHEMA).parquet(path)
+        return spark.read.schema(_STORED_SCHEMA).parquet(path)
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc):
             return None
@@ -28,8 +43,15 @@ def _stored(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def read_latest(spark: SparkSession, path: str) -> DataFrame:
+    """The stored latest versions with the raw columns and ``versions``."""
     stored = _stored(spark, path)
-    return stored if stored is not None else spark.createDataFrame([], LATEST_SCHEMA)
+    if stored is None:
+        return spark.createDataFrame([], LATEST_SCHEMA)
+    return stored.select(*LATEST_SCHEMA.fieldNames())
+
+
+def _with_day(df: DataFrame) -> DataFrame:
+    return df.withColumn(DAY_PARTITION, F.to_date("recitation_timestamp"))
 
 
 def merge_latest_versions(spark: SparkSession, path: str, updates: DataFrame) -> DataFrame:
@@ -37,18 +59,36 @@ def merge_latest_versions(spark: SparkSession, path: str, updates: DataFrame) ->
 
     Stored rows and new rows compete under the same ordering (latest
     ``updated_at``, then landing time, then load); ``versions`` adds up the
-    rows each id has had.  The merged result is staged before the stored
-    table is replaced, because the merge reads the table it overwrites;
-    the first merge into a new table writes directly.
+    rows each id has had.  Only the days touched by the incoming ids are
+    read and rewritten; the merged rows are staged first because the merge
+    reads the folders it replaces.  Returns the whole stored table.
     """
-    stored = _stored(spark, path)
     incoming = updates.where(F.col("id").isNotNull()).select(
         *RAW_COLUMNS, F.lit(1).cast("bigint").alias("versions")
     )
+    stored = _stored(spark, path)
     if stored is None:
-        latest_version_per_id(incoming, versions_column="versions").write.parquet(path)
-    else:
-        merged = stage(latest_version_per_id(stored.unionByName(incoming), versions_column="versions"))
-        merged.write.mode("overwrite").parquet(path)
-    log.info("merged latest versions into %s", path)
+        first = _with_day(latest_version_per_id(incoming, versions_column="versions"))
+        first.hint("rebalance", DAY_PARTITION).write.partitionBy(DAY_PARTITION).parquet(path)
+        return read_latest(spark, path)
+
+    incoming = stage(_with_day(incoming))
+    current_days = stored.select("id", DAY_PARTITION).join(
+        incoming.select("id").distinct(), "id", "left_semi"
+    )
+    affected = {
+        r[0] for r in current_days.select(DAY_PARTITION).union(incoming.select(DAY_PARTITION)).distinct().collect()
+    }
+    dated = sorted(d for d in affected if d is not None)
+    in_scope = F.col(DAY_PARTITION).isin(dated) if dated else F.lit(False)
+    if None in affected:
+        in_scope = in_scope | F.col(DAY_PARTITION).isNull()
+    touched = stored.where(in_scope).select(*LATEST_SCHEMA.fieldNames())
+    merged = stage(_with_day(latest_version_per_id(
+        touched.unionByName(incoming.select(*LATEST_SCHEMA.fieldNames())), versions_column="versions"
+    )))
+    replace_days(spark, merged, path, _STORED_SCHEMA, dated)
+    if None in affected and merged.where(F.col(DAY_PARTITION).isNull()).isEmpty():
+        spark.createDataFrame([], LATEST_SCHEMA).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{_NULL_DAY_FOLDER}")
+    log.info("merged latest versions into %s (%d days rewritten)", path, len(affected))
     return read_latest(spark, path)

@@ -121,3 +121,25 @@ def test_lower_quantile_is_exact(spark):
     for g in range(4):
         values = sorted(v for k, v in rows if k == g)
         assert got[g] == values[math.ceil(len(values) / 2) - 1]
+
+
+def test_merge_moves_edited_sessions_between_days(spark, scratch_dir):
+    path = f"{scratch_dir}/latest"
+    first = raw_rows(spark, [
+        ("a", "u", "m", "1", 1.0, T(2024, 1, 1, 8), T(2024, 1, 2), 1, T(2024, 1, 1), T(2024, 1, 1)),
+        ("b", "u", "m", "1", 1.0, None, T(2024, 1, 2), 1, T(2024, 1, 1), T(2024, 1, 1)),
+        ("c", "u", "m", "1", 1.0, T(2024, 1, 3, 8), T(2024, 1, 4), 2, T(2024, 1, 3), T(2024, 1, 3)),
+    ])
+    merge_latest_versions(spark, path, first)
+    edits = raw_rows(spark, [
+        ("a", "u", "m", "2", 1.0, T(2024, 1, 2, 8), T(2024, 1, 5), 3, T(2024, 1, 1), T(2024, 1, 4)),
+        ("b", "u", "m", "3", 1.0, T(2024, 1, 3, 9), T(2024, 1, 5), 3, T(2024, 1, 1), T(2024, 1, 4)),
+    ])
+    merged = merge_latest_versions(spark, path, edits)
+    got = {r.id: (r["count"], r.versions, r.recitation_timestamp) for r in merged.collect()}
+    assert got == {
+        "a": ("2", 2, T(2024, 1, 2, 8)),
+        "b": ("3", 2, T(2024, 1, 3, 9)),
+        "c": ("1", 1, T(2024, 1, 3, 8)),
+    }
+    assert merged.count() == 3
