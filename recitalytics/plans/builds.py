@@ -12,12 +12,13 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from recitalytics.operators import quality
 from recitalytics.operators.cleanse import cleanse
 from recitalytics.operators.rollups import daily_rollup, lifetime_summary
-from recitalytics.plans.refresh import days_between, read_days, replace_days, stage
-from recitalytics.schemas import CLEANSED_SPEC, DAILY_SPEC, LIFETIME_SPEC, TableSpec
+from recitalytics.plans.refresh import days_between, read_days, replace_days, stage_with_metrics
+from recitalytics.schemas import CLEANSED_SPEC, DAILY_SPEC, DAY_PARTITION, LIFETIME_SPEC, TableSpec
 from recitalytics.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -45,13 +46,28 @@ def as_date(value) -> dt.date:
     return dt.date.fromisoformat(str(value))
 
 
-def check_audits(staged: DataFrame, spec: TableSpec, label: str | None = None) -> None:
-    """Raise ``AuditFailed`` when staged rows break the table's not-null or unique audits."""
-    counts = quality.audit_counts(staged, spec.not_null, spec.unique).first().asDict()
-    failures = quality.audit_failures(counts, spec.not_null, spec.unique)
+def stage_and_audit(
+    rows: DataFrame, spec: TableSpec, day_column: str | None = None
+) -> tuple[DataFrame, set]:
+    """Stage ``rows``, audit them against ``spec`` and return them with the days they cover.
+
+    Row and NULL counts (and the set of days) are observed during the
+    staging write itself; a unique audit then reads only its key column
+    from the staged files.  Raises ``AuditFailed`` before anything is
+    written to the table.
+    """
+    metrics = {"rows": F.count(F.lit(1))}
+    metrics.update({f"null_{c}": F.count_if(F.col(c).isNull()) for c in spec.not_null})
+    if day_column:
+        metrics["days"] = F.collect_set(day_column)
+    staged, seen = stage_with_metrics(rows, metrics)
+    for c in spec.unique:
+        seen[f"repeated_{c}"] = quality.audit_repeated_values(staged.select(c), c).count()
+    failures = quality.audit_failures(seen, spec.not_null, spec.unique)
     if failures:
-        raise AuditFailed(f"audit of {label or spec.name} failed: " + "; ".join(failures))
-    log.info("audit of %s passed on %d rows", label or spec.name, counts["rows"])
+        raise AuditFailed(f"audit of {spec.name} failed: " + "; ".join(failures))
+    log.info("audit of %s passed on %d rows", spec.name, seen["rows"])
+    return staged, set(seen.get("days") or ())
 
 
 def build_cleansed_window(
@@ -63,10 +79,9 @@ def build_cleansed_window(
     (writing nothing) on a NULL id, user, mantra or time, or a repeated id.
     """
     start, end = as_date(start), as_date(end)
-    staged = stage(cleanse(raw, start, end, with_day=True))
-    check_audits(staged, CLEANSED_SPEC)
+    staged, days = stage_and_audit(cleanse(raw, start, end, with_day=True), CLEANSED_SPEC, DAY_PARTITION)
     path = warehouse.path(CLEANSED_SPEC)
-    replace_days(spark, staged, path, CLEANSED_SPEC.schema, days_between(start, end))
+    replace_days(spark, staged, path, CLEANSED_SPEC.schema, days_between(start, end), new_days=days)
     return read_days(spark, path, CLEANSED_SPEC.schema, start=start, end=end).select(
         *CLEANSED_SPEC.columns
     )
@@ -81,9 +96,10 @@ def build_daily_window(
     """
     start, end = as_date(start), as_date(end)
     cleansed = build_cleansed_window(spark, raw, warehouse, start, end)
-    staged = stage(daily_rollup(cleansed, now, start, end))
-    check_audits(staged, DAILY_SPEC)
-    replace_days(spark, staged, warehouse.path(DAILY_SPEC), DAILY_SPEC.schema, days_between(start, end))
+    staged, days = stage_and_audit(daily_rollup(cleansed, now, start, end), DAILY_SPEC, "event_date")
+    replace_days(
+        spark, staged, warehouse.path(DAILY_SPEC), DAILY_SPEC.schema, days_between(start, end), new_days=days
+    )
     return read_daily(spark, warehouse, start, end)
 
 
@@ -108,8 +124,7 @@ def rebuild_lifetime_summary(spark: SparkSession, warehouse: Warehouse, now) ->
     The daily table is the input, not the sessions, so the rebuild reads
     one row per user, mantra and day.  Returns the stored summary.
     """
-    summary = stage(lifetime_summary(read_daily(spark, warehouse), now))
-    check_audits(summary, LIFETIME_SPEC)
+    summary, _ = stage_and_audit(lifetime_summary(read_daily(spark, warehouse), now), LIFETIME_SPEC)
     path = warehouse.path(LIFETIME_SPEC)
     summary.write.mode("overwrite").parquet(path)
     return read_table(spark, path, LIFETIME_SPEC.schema)

@@ -18,10 +18,10 @@ from recitalytics.plans.builds import (
     Warehouse,
     as_date,
     build_daily_window,
-    check_audits,
     read_cleansed,
     read_daily,
     rebuild_lifetime_summary,
+    stage_and_audit,
 )
 from recitalytics.plans.refresh import days_with_rows, replace_days, stage
 from recitalytics.schemas import CHECK_REPORT, CLEANSED_SPEC, DAILY_SPEC, DAY_PARTITION
@@ -87,9 +87,9 @@ def full_run(
 
 
 def _write_days(spark: SparkSession, warehouse: Warehouse, cleansed: DataFrame, daily: DataFrame, days) -> None:
-    """Replace the given days of the cleansed and daily tables with audited, staged rows."""
-    replace_days(spark, cleansed, warehouse.path(CLEANSED_SPEC), CLEANSED_SPEC.schema, days)
-    replace_days(spark, daily, warehouse.path(DAILY_SPEC), DAILY_SPEC.schema, days)
+    """Replace the given days, each of which has rows, of the cleansed and daily tables."""
+    replace_days(spark, cleansed, warehouse.path(CLEANSED_SPEC), CLEANSED_SPEC.schema, days, new_days=set(days))
+    replace_days(spark, daily, warehouse.path(DAILY_SPEC), DAILY_SPEC.schema, days, new_days=set(days))
 
 
 BACKFILL_RESULT = "event_date date, daily_rows bigint"
@@ -117,8 +117,7 @@ def backfill_missing_days(
         raise AuditFailed(
             "audit failed for missing days " + ", ".join(d.isoformat() for d in sorted(failing))
         )
-    daily = stage(daily_rollup(staged.drop(DAY_PARTITION), now))
-    check_audits(daily, DAILY_SPEC)
+    daily, _ = stage_and_audit(daily_rollup(staged.drop(DAY_PARTITION), now), DAILY_SPEC)
     _write_days(spark, warehouse, staged, daily, missing)
     counts = daily.groupBy("event_date").agg(F.count(F.lit(1)).alias("daily_rows"))
     return counts.orderBy("event_date")

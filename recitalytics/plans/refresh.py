@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
@@ -33,6 +33,20 @@ def stage(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def stage_with_metrics(df: DataFrame, metrics: dict[str, Column]) -> tuple[DataFrame, dict]:
+    """Stage ``df`` like ``stage`` and compute aggregate ``metrics`` during that same write.
+
+    The metrics ride on the write as an observation, so counts such as
+    NULLs per column or the set of days cost no extra pass.  Metric values
+    reach the driver, so each must be bounded (counts, or a set of days).
+    """
+    spark = df.sparkSession
+    path = fresh_folder(spark, "stage")
+    observation = Observation(f"stage-{path.rsplit('-', 1)[-1]}")
+    df.observe(observation, *[c.alias(k) for k, c in metrics.items()]).write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path), dict(observation.get)
+
+
 def days_with_rows(
     spark: SparkSession, path: str, schema: StructType,
     start: dt.date | None = None, end: dt.date | None = None,
