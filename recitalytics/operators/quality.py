@@ -261,7 +261,7 @@ CLEANSED_NOT_NULL = ("id", "user_id", "mantra_name", "recitation_timestamp")
 DAILY_REQUIRED = ("user_id", "mantra_name", "event_date", "recitation_count")
 
 
-def cleansed_checks(df: DataFrame, table_name: str = "cln_mantra_recitation") -> DataFrame:
+def cleansed_checks(df: DataFrame, table_name: str = "recitations") -> DataFrame:
     """Checks of the cleansed table in order: non-empty, id present, NULL counts, repeated ids."""
     has_id = "id" in df.columns
     not_null = tuple(c for c in CLEANSED_NOT_NULL if c in df.columns)
@@ -276,7 +276,7 @@ def cleansed_checks(df: DataFrame, table_name: str = "cln_mantra_recitation") ->
     return _report_rows(stats, entries)
 
 
-def daily_checks(df: DataFrame, table_name: str = "mantra_recitations_daily") -> DataFrame:
+def daily_checks(df: DataFrame, table_name: str = "daily_recitations") -> DataFrame:
     """Checks of the daily table: an ``empty`` row when it has no rows, else columns and signs."""
     has_count = "recitation_count" in df.columns
     stats = df.agg(

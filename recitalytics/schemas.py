@@ -135,7 +135,7 @@ class TableSpec:
 
 CLEANSED_SPEC = TableSpec(
     layer="cleansed",
-    name="cln_mantra_recitation",
+    name="recitations",
     schema=CLEANSED,
     grain=("id", "recitation_timestamp"),
     not_null=("id", "user_id", "mantra_name", "recitation_timestamp"),
@@ -146,7 +146,7 @@ CLEANSED_SPEC = TableSpec(
 
 DAILY_SPEC = TableSpec(
     layer="marts",
-    name="mantra_recitations_daily",
+    name="daily_recitations",
     schema=DAILY,
     grain=("user_id", "mantra_name", "event_date"),
     not_null=("user_id", "mantra_name", "event_date"),
@@ -156,7 +156,7 @@ DAILY_SPEC = TableSpec(
 
 LIFETIME_SPEC = TableSpec(
     layer="marts",
-    name="user_mantra_summary",
+    name="lifetime_recitations",
     schema=LIFETIME,
     grain=("user_id", "mantra_name"),
     not_null=("user_id", "mantra_name"),
@@ -164,7 +164,7 @@ LIFETIME_SPEC = TableSpec(
 
 RAW_SPEC = TableSpec(
     layer="raw",
-    name="mantra_recitations",
+    name="recitation_log",
     schema=RAW_LOG,
     grain=(),
     partition_column="load_id",

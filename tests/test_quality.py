@@ -84,11 +84,11 @@ def test_validation_reports_every_check_then_raises(spark):
         validate_tables(spark, cleansed, daily)
     report = failure.value.report
     checks = [(r[0], r[1], r[2], r[3], r[4]) for r in report]
-    assert checks[0] == ("cln_mantra_recitation", "non_empty", None, 0, "pass")
-    assert ("cln_mantra_recitation", "null_count", "user_id", 1, "fail") in checks
-    assert ("cln_mantra_recitation", "null_count", "mantra_name", 1, "fail") in checks
-    assert ("cln_mantra_recitation", "duplicate_keys", "id", 1, "fail") in checks
-    assert [c[1] for c in checks if c[0] == "mantra_recitations_daily"] == ["required_column"] * 4 + ["non_negative"]
+    assert checks[0] == ("recitations", "non_empty", None, 0, "pass")
+    assert ("recitations", "null_count", "user_id", 1, "fail") in checks
+    assert ("recitations", "null_count", "mantra_name", 1, "fail") in checks
+    assert ("recitations", "duplicate_keys", "id", 1, "fail") in checks
+    assert [c[1] for c in checks if c[0] == "daily_recitations"] == ["required_column"] * 4 + ["non_negative"]
 
 
 def test_validation_of_empty_tables(spark):
@@ -101,7 +101,7 @@ def test_validation_of_empty_tables(spark):
     report = validate_tables(spark, cleansed, daily, raise_on_failure=False).collect()
     assert (report[0].check_name, report[0].violations, report[0].status) == ("non_empty", 1, "fail")
     assert (report[-1].table_name, report[-1].check_name, report[-1].status) == (
-        "mantra_recitations_daily", "non_empty", "empty")
+        "daily_recitations", "non_empty", "empty")
 
 
 def test_missing_columns_fail_the_required_column_checks(spark):
@@ -109,9 +109,9 @@ def test_missing_columns_fail_the_required_column_checks(spark):
     daily = spark.createDataFrame([("u", 1)], "user_id string, recitation_count bigint")
     report = {(r.table_name, r.check_name, r.column_name): r.violations
               for r in validate_tables(spark, cleansed, daily, raise_on_failure=False).collect()}
-    assert report[("cln_mantra_recitation", "required_column", "id")] == 1
-    assert report[("mantra_recitations_daily", "required_column", "event_date")] == 1
-    assert report[("mantra_recitations_daily", "required_column", "user_id")] == 0
+    assert report[("recitations", "required_column", "id")] == 1
+    assert report[("daily_recitations", "required_column", "event_date")] == 1
+    assert report[("daily_recitations", "required_column", "user_id")] == 0
 
 
 def test_required_columns_read_the_stored_schema(spark, scratch_dir):
