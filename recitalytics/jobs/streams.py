@@ -25,7 +25,7 @@ def _arrive_in_chunks(spark: SparkSession, data_dir: str, work: str, run_stream)
     size = max(1, -(-len(loads) // ARRIVAL_CHUNKS))
     for i in range(0, len(loads), size):
         chunk = loads[i:i + size]
-        land_loads(raw, landing, chunk[0], chunk[-1])
+        land_loads(raw, landing, chunk[0], chunk[-1], by_load=False)
         run_stream(raw_stream.read_raw_stream(spark, landing))
 
 

@@ -163,14 +163,21 @@ def land_raw(
     )
 
 
-def land_loads(raw: DataFrame, path: str, first_load: int, last_load: int) -> None:
-    """Append the raw rows of loads ``first_load .. last_load`` to a load-partitioned landing folder.
+def land_loads(
+    raw: DataFrame, path: str, first_load: int, last_load: int, by_load: bool = True
+) -> None:
+    """Append the raw rows of loads ``first_load .. last_load`` to a landing folder.
 
     Rows keep every column, including their own landing time and load
-    number; each load becomes one ``load_id=<n>`` folder.
+    number.  With ``by_load`` each load becomes one ``load_id=<n>`` folder
+    (the layout as-of reads prune); without it the rows arrive as new files
+    of one batch, as a stream source sees them.
     """
     rows = raw.where(F.col("load_id").between(first_load, last_load))
-    rows.write.mode("append").partitionBy("load_id").parquet(path)
+    if by_load:
+        rows.write.mode("append").partitionBy("load_id").parquet(path)
+    else:
+        rows.write.mode("append").parquet(path)
 
 
 def load_ids(raw: DataFrame) -> list[int]:
