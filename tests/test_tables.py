@@ -49,3 +49,22 @@ def test_limit_zero_means_no_rows_and_none_means_all(spark):
     assert scan_filtered(rows, limit=0).count() == 0
     assert scan_filtered(rows, "id = 'a'", limit=None).count() == 5
     assert scan_filtered(rows, limit=3).count() == 3
+
+
+def test_land_raw_stamps_and_partitions_by_load(spark, scratch_dir):
+    import os
+
+    from recitalytics.operators.history import raw_as_of_load
+    from recitalytics.schemas import RAW_LOG
+    from recitalytics.sources.tables import land_raw
+
+    path = f"{scratch_dir}/raw"
+    batch = raw_rows(spark, [("a", "u", "m", "1", 1.0, T(2024, 1, 1))] * 2).drop("extracted_at", "load_id")
+    assert land_raw(batch, path, "2024-01-02 02:00:00", 20240102) == 2
+    assert land_raw(batch, path, "2024-01-03 02:00:00", 20240103) == 2
+    assert sorted(d for d in os.listdir(path) if d.startswith("load_id=")) == ["load_id=20240102", "load_id=20240103"]
+    raw = read_table(spark, path, RAW_LOG)
+    assert raw.count() == 4
+    assert {(r.load_id, r.extracted_at) for r in raw.collect()} == {
+        (20240102, T(2024, 1, 2, 2)), (20240103, T(2024, 1, 3, 2))}
+    assert raw_as_of_load(raw, 20240102).count() == 2
