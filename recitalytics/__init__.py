@@ -14,6 +14,9 @@ Layout:
     plans        multi-step jobs that write tables (builds, refresh, runs)
     streaming    Structured Streaming versions of landing and rollups
     jobs         one ready-to-run job per named query, taking a data folder
+    session      a session configured the way the jobs expect
+
+``python -m recitalytics`` runs a job or the nightly build from the command line.
 """
 
 __version__ = "0.1.0"
