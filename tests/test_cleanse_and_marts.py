@@ -98,3 +98,25 @@ def test_lifetime_laws_hold_on_the_log(spark, sf0001):
 def test_activity_rows_keep_repeats(spark):
     rows = raw_rows(spark, [("a", "u", "m", "1", 1.0, T(2024, 1, 1))] * 3)
     assert activity_rows(rows).count() == 3
+
+
+def test_bad_count_text_fails_whatever_the_ansi_setting(spark):
+    rows = raw_rows(spark, [("a", "u", "m", "twelve", 1.0, T(2024, 1, 1))])
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        with pytest.raises(Exception, match="not a number"):
+            cleanse(rows).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+
+
+def test_days_do_not_depend_on_the_session_time_zone(spark):
+    rows = raw_rows(spark, [("a", "u", "m", "1", 1.0, T(2024, 3, 10, 2, 30))])
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        row = activity_rows(rows).first()
+        assert (row.event_date, row.recitation_timestamp) == (dt.date(2024, 3, 10), T(2024, 3, 10, 2, 30))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
