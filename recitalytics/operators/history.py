@@ -173,24 +173,30 @@ def exact_duplicate_rows(raw: DataFrame) -> DataFrame:
 QUARANTINE_REASONS = ("no_id", "no_timestamp", "no_user", "no_mantra", "bad_count", "repeated_id")
 
 
-def label_quarantine(raw: DataFrame) -> DataFrame:
-    """Every raw row with ``reason``: the first rule it breaks, or NULL when it is clean.
+def label_quarantine(raw: DataFrame, subset: DataFrame | None = None) -> DataFrame:
+    """Every raw row (or every row of ``subset``) with ``reason``: the first rule it breaks, or NULL.
 
     Rules in order: no id, no event time, no user, no mantra, count text
-    that is not a number, and an id held by more than one row of the table.
-    Repeated ids are found by grouping (combined on the map side) and joined
-    back on the id; rows without an id skip the join, so they cannot pile
-    up in one task under the NULL key.
+    that is not a number, and an id held by more than one row of the whole
+    log ``raw``.  Repeated ids are found by grouping (combined on the map
+    side) and joined back on the id; rows without an id skip the join, so
+    they cannot pile up in one task under the NULL key.  With ``subset``
+    (say, one day's rows) only the ids of the subset are counted, which
+    reads just the ``id`` column of the log and shuffles only those ids.
     """
+    rows = raw if subset is None else subset
+    ids = raw.where(F.col("id").isNotNull()).select("id")
+    if subset is not None:
+        wanted = subset.where(F.col("id").isNotNull()).select("id").distinct()
+        ids = ids.join(wanted, "id", "left_semi")
     repeated = (
-        raw.where(F.col("id").isNotNull())
-        .groupBy("id")
+        ids.groupBy("id")
         .agg(F.count(F.lit(1)).alias("n"))
         .where(F.col("n") > 1)
         .select("id", F.lit(True).alias("repeated"))
     )
-    with_id = raw.where(F.col("id").isNotNull()).join(repeated, "id", "left")
-    without_id = raw.where(F.col("id").isNull()).withColumn("repeated", F.lit(None).cast("boolean"))
+    with_id = rows.where(F.col("id").isNotNull()).join(repeated, "id", "left")
+    without_id = rows.where(F.col("id").isNull()).withColumn("repeated", F.lit(None).cast("boolean"))
     rows = with_id.unionByName(without_id)
     count_text = F.regexp_replace(F.col("count"), r"^\s+|\s+$", "")
     reason = (

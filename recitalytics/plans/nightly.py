@@ -14,7 +14,7 @@ from recitalytics.plans.quarantine import quarantine_and_pass
 def nightly_run(
     spark: SparkSession, raw: DataFrame, warehouse: Warehouse, day=None, now=None
 ) -> DataFrame:
-    """Quarantine unusable raw rows, then run freshness, the builds of ``day`` and validation.
+    """Quarantine the unusable raw rows of ``day``, then run freshness, its builds and validation.
 
     ``day`` defaults to the day before ``now``; ``now`` defaults to the
     current wall-clock time (UTC).  The quarantine is stored under the
@@ -24,5 +24,7 @@ def nightly_run(
     if isinstance(now, str):
         now = dt.datetime.fromisoformat(now)
     day = as_date(day) if day else (now - dt.timedelta(days=1)).date()
-    passing = quarantine_and_pass(spark, raw, f"{warehouse.root.rstrip('/')}/quarantine/raw_rows")
-    return full_run(spark, passing, warehouse, day, day, now)
+    passing = quarantine_and_pass(
+        spark, raw, f"{warehouse.root.rstrip('/')}/quarantine/raw_rows", day, day
+    )
+    return full_run(spark, raw, warehouse, day, day, now, build_from=passing)

@@ -66,10 +66,13 @@ def validate_all(spark: SparkSession, warehouse: Warehouse, raise_on_failure: bo
 
 
 def full_run(
-    spark: SparkSession, raw: DataFrame, warehouse: Warehouse, start, end, now
+    spark: SparkSession, raw: DataFrame, warehouse: Warehouse, start, end, now,
+    build_from: DataFrame | None = None,
 ) -> DataFrame:
     """The scheduled run: freshness, transformations for the window, validation of stored tables.
 
+    Freshness is judged on ``raw``; the tables are built from ``build_from``
+    (for example the rows a quarantine passed), or from ``raw`` itself.
     Returns a freshness row followed by every validation result (none when
     the build was skipped).  Fails on any failed audit or check.
     """
@@ -78,7 +81,8 @@ def full_run(
         "recitation_log", "freshness", "created_at",
         0 if fresh["status"] == "fresh" else 1, fresh["status"],
     )
-    outcome = run_transformations(spark, raw, warehouse, start, end, now, freshness_row=fresh).first()
+    source = raw if build_from is None else build_from
+    outcome = run_transformations(spark, source, warehouse, start, end, now, freshness_row=fresh).first()
     rows = [freshness_row]
     if outcome["status"] != "skipped":
         report = validate_all(spark, warehouse, raise_on_failure=True)
