@@ -143,3 +143,15 @@ def test_merge_moves_edited_sessions_between_days(spark, scratch_dir):
         "c": ("1", 1, T(2024, 1, 3, 8)),
     }
     assert merged.count() == 3
+
+
+def test_quarantine_of_one_day_matches_the_whole_log(spark, odd_dir):
+    from recitalytics.operators.cleanse import window_predicate
+
+    raw = read_raw_log(spark, odd_dir)
+    day = "2025-03-10"
+    subset = raw.where(window_predicate(day, day))
+    by_day = history.label_quarantine(raw, subset)
+    whole = history.label_quarantine(raw).where(window_predicate(day, day))
+    assert by_day.count() == subset.count() > 0
+    assert by_day.exceptAll(whole).count() == 0 and whole.exceptAll(by_day).count() == 0
