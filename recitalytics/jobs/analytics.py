@@ -149,6 +149,27 @@ group by c.cohort_month, m.activity_month, s.cohort_size
 """
 
 
+def weekly_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users by Monday-started week of first session, counted in each later active week."""
+    return rollups.cohort_retention(activity(spark, data_dir), "week")
+
+
+WEEKLY_COHORT_RETENTION_SQL = f"""
+with {ACTIVITY_SQL},
+user_weeks as (
+    select distinct user_id, date_trunc('week', event_date)::date as activity_week
+    from activity where user_id is not null
+),
+cohorts as (select user_id, min(activity_week) as cohort_week from user_weeks group by 1),
+sizes as (select cohort_week, count(*) as cohort_size from cohorts group by 1)
+select c.cohort_week, w.activity_week,
+       cast(date_diff('day', c.cohort_week, w.activity_week) // 7 as integer) as weeks_since,
+       s.cohort_size, count(*) as active_users
+from user_weeks w join cohorts c using (user_id) join sizes s using (cohort_week)
+group by c.cohort_week, w.activity_week, s.cohort_size
+"""
+
+
 def hourly_weekday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions and users by weekday and hour over the whole log."""
     return rollups.hourly_weekday_profile(activity(spark, data_dir))

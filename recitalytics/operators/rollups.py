@@ -136,35 +136,48 @@ def user_lifetime_totals(activity: DataFrame) -> DataFrame:
     )
 
 
-def monthly_cohort_retention(activity: DataFrame) -> DataFrame:
-    """Users grouped by the month of their first session, counted per later active month.
+def cohort_retention(activity: DataFrame, period: str = "month") -> DataFrame:
+    """Users grouped by the period (month or Monday-started week) of their first session,
+    counted in each later period in which they are active.
 
-    The log is first reduced to distinct (user, month) pairs, which bounds
-    every later step by users x months rather than by sessions.  The cohort
-    of each user is the smallest of their months; joining it back is an
+    The log is first reduced to distinct (user, period) pairs, which bounds
+    every later step by users x periods rather than by sessions.  The cohort
+    of each user is the smallest of their periods; joining it back is an
     equi-join on ``user_id`` between two tables of that reduced size.
     """
-    user_months = (
+    if period == "month":
+        start_of, name = month_start, "month"
+    elif period == "week":
+        start_of, name = week_start, "week"
+    else:
+        raise ValueError(f"period must be 'month' or 'week', not {period!r}")
+    cohort_col, active_col, since_col = f"cohort_{name}", f"activity_{name}", f"{name}s_since"
+    user_periods = (
         activity.where(F.col("user_id").isNotNull())
-        .select("user_id", month_start(F.col("event_date")).alias("activity_month"))
+        .select("user_id", start_of(F.col("event_date")).alias(active_col))
         .distinct()
     )
-    cohorts = user_months.groupBy("user_id").agg(F.min("activity_month").alias("cohort_month"))
-    sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    cohorts = user_periods.groupBy("user_id").agg(F.min(active_col).alias(cohort_col))
+    sizes = cohorts.groupBy(cohort_col).agg(F.count(F.lit(1)).alias("cohort_size"))
     active = (
-        user_months.join(cohorts, "user_id")
-        .groupBy("cohort_month", "activity_month")
+        user_periods.join(cohorts, "user_id")
+        .groupBy(cohort_col, active_col)
         .agg(F.count(F.lit(1)).alias("active_users"))
     )
-    return active.join(sizes, "cohort_month").select(
-        "cohort_month",
-        "activity_month",
-        F.months_between("activity_month", "cohort_month").cast("int").alias("months_since"),
-        "cohort_size",
-        "active_users",
+    if period == "month":
+        since = F.months_between(active_col, cohort_col).cast("int")
+    else:
+        since = (F.datediff(active_col, cohort_col) / 7).cast("int")
+    return active.join(sizes, cohort_col).select(
+        cohort_col, active_col, since.alias(since_col), "cohort_size", "active_users"
     )
 
 
+def monthly_cohort_retention(activity: DataFrame) -> DataFrame:
+    """Users grouped by the month of their first session, counted per later active month."""
+    return cohort_retention(activity, "month")
+
+
 def inactive_users(activity: DataFrame, as_of: dt.date | str, gap_days: int = 14) -> DataFrame:
     """Users whose last active day on or before ``as_of`` lies more than ``gap_days`` before it."""
     as_of_col = to_date_value(as_of)
