@@ -268,3 +268,21 @@ from counts
 where user_id is not null
   and cast(sessions as double) / (select count(*) from activity) >= 0.01
 """
+
+
+def mantra_switches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user, how often consecutive sessions change mantra."""
+    return rollups.mantra_switches(activity(spark, data_dir))
+
+
+MANTRA_SWITCHES_SQL = f"""
+with {ACTIVITY_SQL},
+ordered as (
+    select user_id, mantra_name, lag(mantra_name) over (
+        partition by user_id order by recitation_timestamp, id, mantra_name) as before
+    from activity where user_id is not null and mantra_name is not null
+)
+select user_id, count(*) as sessions, count(*) filter (where mantra_name <> before) as switches,
+       case when count(*) > 1 then count(*) filter (where mantra_name <> before) / (count(*) - 1) end as switch_share
+from ordered group by user_id
+"""

@@ -79,7 +79,7 @@ def daily_rollup_as_of_time(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_raw_log(spark, data_dir)
     t = midpoint_landing(raw)
     landed = history.raw_as_of_time(raw, t)
-    return daily_rollup(cleanse(landed, first_day(raw), last_day(raw)), now=t)
+    return daily_rollup(cleanse(landed), now=t)
 
 
 DAILY_ROLLUP_AS_OF_TIME_SQL = (
@@ -96,7 +96,7 @@ def lifetime_summary_as_of_load(spark: SparkSession, data_dir: str) -> DataFrame
     raw = read_raw_log(spark, data_dir)
     now = last_landing(raw)
     landed = history.raw_as_of_load(raw, last_load_by(raw, midpoint_landing(raw)))
-    daily = daily_rollup(cleanse(landed, first_day(raw), last_day(raw)), now=now)
+    daily = daily_rollup(cleanse(landed), now=now)
     return lifetime_summary(daily, now)
 
 
@@ -201,11 +201,6 @@ group by a.event_date, b.last_build
 """
 
 
-def latest_version_per_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per session id: its latest edit, with the number of versions seen."""
-    return history.latest_version_per_id(read_raw_log(spark, data_dir))
-
-
 def resend_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Session ids sent more than once whose copies disagree on content."""
     return history.resend_conflicts(read_raw_log(spark, data_dir))
@@ -291,7 +286,7 @@ def daily_rollup_all_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     for feed in feeds:
         combined = combined.unionByName(feed.select(*schemas.RAW_LOG.fieldNames()))
     return daily_rollup(
-        cleanse(combined, first_day(combined), last_day(combined)), now=last_landing(raw)
+        cleanse(combined), now=last_landing(raw)
     )
 
 

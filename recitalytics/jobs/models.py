@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from recitalytics.jobs.common import ACTIVITY_SQL, FIRST_DAY_SQL, LAST_DAY_SQL, LAST_LANDING_SQL
-from recitalytics.jobs.common import first_day, last_day, last_landing, shared_work_dir
+from recitalytics.jobs.common import last_landing, shared_work_dir
 from recitalytics.jobs.history import daily_cte
 from recitalytics.operators.cleanse import cleanse
 from recitalytics.operators.rollups import daily_rollup, lifetime_summary
@@ -21,7 +21,7 @@ from recitalytics.schemas import RAW_LOG
 def cleanse_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleansed sessions of every day from the first to the last event day."""
     raw = read_raw_log(spark, data_dir)
-    return cleanse(raw, first_day(raw), last_day(raw))
+    return cleanse(raw)
 
 
 CLEANSE_EVENTS_SQL = f"""
@@ -35,8 +35,7 @@ from activity where event_date between {FIRST_DAY_SQL} and {LAST_DAY_SQL}
 def daily_rollup_all_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily rows per user, mantra and day over the whole span, stamped with the latest landing time."""
     raw = read_raw_log(spark, data_dir)
-    start, end = first_day(raw), last_day(raw)
-    return daily_rollup(cleanse(raw, start, end), last_landing(raw), start, end)
+    return daily_rollup(cleanse(raw), last_landing(raw))
 
 
 DAILY_ROLLUP_ALL_DAYS_SQL = (
@@ -49,7 +48,7 @@ def lifetime_summary_all_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lifetime summary per user and mantra over the whole span."""
     raw = read_raw_log(spark, data_dir)
     now = last_landing(raw)
-    return lifetime_summary(daily_rollup(cleanse(raw, first_day(raw), last_day(raw)), now), now)
+    return lifetime_summary(daily_rollup(cleanse(raw), now), now)
 
 
 LIFETIME_SUMMARY_ALL_DAYS_SQL = (

@@ -9,8 +9,6 @@ from recitalytics.jobs.common import (
     LAST_DAY_SQL,
     LAST_LANDING_SQL,
     MIDPOINT_LANDING_SQL,
-    first_day,
-    last_day,
     last_landing,
     midpoint_landing,
 )
@@ -25,9 +23,8 @@ from recitalytics.sources.tables import read_raw_log, read_run_requests
 def daily_rollup_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily rows of the whole span that differ between mid-history and now: the work of late and edited rows."""
     raw = read_raw_log(spark, data_dir)
-    start, end = first_day(raw), last_day(raw)
-    then = daily_rollup(cleanse(history.raw_as_of_time(raw, midpoint_landing(raw)), start, end), now=midpoint_landing(raw))
-    current = daily_rollup(cleanse(raw, start, end), now=last_landing(raw))
+    then = daily_rollup(cleanse(history.raw_as_of_time(raw, midpoint_landing(raw))), now=midpoint_landing(raw))
+    current = daily_rollup(cleanse(raw), now=last_landing(raw))
     return daily_drift(then, current)
 
 

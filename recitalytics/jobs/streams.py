@@ -65,7 +65,7 @@ with rows as (
            cast(round(duration_minutes) as bigint) as duration_minutes, recitation_timestamp, load_id
     from recitation_log where id is not null and recitation_timestamp is not null
 ),
-loads as (select load_id, max(recitation_timestamp) as m from rows group by load_id),
+loads as (select load_id, max(recitation_timestamp) as m from recitation_log group by load_id),
 marks as (
     select load_id, max(m) over (order by load_id rows between unbounded preceding and 1 preceding)
            - interval 48 hour as wm

@@ -40,6 +40,16 @@ def has_id_and_time() -> Column:
     return F.col("id").isNotNull() & F.col("recitation_timestamp").isNotNull()
 
 
+def every_count_is_a_number() -> Column:
+    """True for every row; fails the job on count text that is not a number.
+
+    The row number makes the filter one that Spark neither drops nor moves
+    later filters across, so rows that those would remove are checked too.
+    """
+    number = F.coalesce(whole_number_from_text(F.col("count").cast("string")), F.lit(0))
+    return F.greatest(number, F.monotonically_increasing_id()) >= 0
+
+
 def window_predicate(
     start: dt.date | str, end: dt.date | str, end_bound: str = "day"
 ) -> Column:
@@ -68,18 +78,26 @@ def cleanse(
     end: dt.date | str | None = None,
     end_bound: str = "day",
     with_day: bool = False,
+    check_counts: bool = False,
 ) -> DataFrame:
     """Cast and filter raw sessions, optionally to a date window.
 
     With ``with_day=True`` the result carries ``event_date`` as a tenth
     column, the physical partition column of the stored table.
+
+    Count text that is not a number fails the job where the counts are used.
+    With ``check_counts=True`` it also fails a job that goes on without them,
+    such as an audit of the keys.
     """
     keep = has_id_and_time()
     if start is not None or end is not None:
         if start is None or end is None:
             raise ValueError("give both ends of the window or neither")
         keep = keep & window_predicate(start, end, end_bound)
-    out = raw.where(keep).select(*cleansed_columns(raw))
+    rows = raw.where(keep)
+    if check_counts:
+        rows = rows.where(every_count_is_a_number())
+    out = rows.select(*cleansed_columns(raw))
     if with_day:
         out = out.withColumn(DAY_PARTITION, day_of(F.col("recitation_timestamp")))
     return out

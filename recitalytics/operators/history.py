@@ -120,13 +120,12 @@ def late_rows_after_build(raw: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
-def latest_version_per_id(raw: DataFrame, versions_column: str | None = None) -> DataFrame:
+def latest_version_per_id(raw: DataFrame) -> DataFrame:
     """One row per id: the latest edit (greatest ``updated_at``, NULL lowest; then landing time, load).
 
     The pick is a ``max`` over a struct that leads with the ordering
     columns, an aggregate that combines on the map side, so an id with many
-    copies costs no more than one with few.  ``versions`` counts the rows the
-    id had; with ``versions_column`` the counts of already merged rows are summed.
+    copies costs no more than one with few.  ``versions`` counts the rows the id had.
     """
     ordered = F.struct(
         F.col("updated_at").alias("o1"),
@@ -134,11 +133,10 @@ def latest_version_per_id(raw: DataFrame, versions_column: str | None = None) ->
         F.col("load_id").alias("o3"),
         *[F.col(c).alias(c) for c in RAW_COLUMNS],
     )
-    count = F.sum(versions_column) if versions_column else F.count(F.lit(1))
     best = (
         raw.where(F.col("id").isNotNull())
         .groupBy("id")
-        .agg(F.max(ordered).alias("best"), count.cast("bigint").alias("versions"))
+        .agg(F.max(ordered).alias("best"), F.count(F.lit(1)).alias("versions"))
     )
     return best.select(*[F.col(f"best.{c}").alias(c) for c in RAW_COLUMNS], "versions")
 
@@ -146,11 +144,15 @@ def latest_version_per_id(raw: DataFrame, versions_column: str | None = None) ->
 def resend_conflicts(raw: DataFrame) -> DataFrame:
     """Ids sent more than once whose copies disagree on session content.
 
+    Ids sent again are found from the ids alone; only their rows are compared.
     Content is compared exactly with NULL equal to NULL, which is how
     grouping treats NULL: rows are grouped by id and content, then by id.
     """
+    sent_again = (
+        raw.where(F.col("id").isNotNull()).groupBy("id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("id")
+    )
     per_content = (
-        raw.where(F.col("id").isNotNull())
+        raw.join(sent_again, "id", "left_semi")
         .groupBy("id", *CONTENT_COLUMNS)
         .agg(F.count(F.lit(1)).alias("c"))
     )
@@ -162,9 +164,15 @@ def resend_conflicts(raw: DataFrame) -> DataFrame:
 
 
 def exact_duplicate_rows(raw: DataFrame) -> DataFrame:
-    """Distinct raw rows that occur more than once, with how many copies."""
+    """Distinct raw rows that occur more than once, with how many copies.
+
+    A hash of each row, counted first, leaves few rows to compare in full.
+    """
+    hashed = raw.select("*", F.xxhash64(*RAW_COLUMNS).alias("row_hash"))
+    seen_again = hashed.groupBy("row_hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("row_hash")
     return (
-        raw.groupBy(*RAW_COLUMNS)
+        hashed.join(seen_again, "row_hash", "left_semi")
+        .groupBy(*RAW_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
     )
@@ -176,11 +184,10 @@ QUARANTINE_REASONS = ("no_id", "no_timestamp", "no_user", "no_mantra", "bad_coun
 def label_quarantine(raw: DataFrame, subset: DataFrame | None = None) -> DataFrame:
     """Every raw row (or every row of ``subset``) with ``reason``: the first rule it breaks, or NULL.
 
-    Rules in order: no id, no event time, no user, no mantra, count text
-    that is not a number, and an id held by more than one row of the whole
-    log ``raw``.  Repeated ids are found by grouping (combined on the map
-    side) and joined back on the id; rows without an id skip the join, so
-    they cannot pile up in one task under the NULL key.  With ``subset``
+    The rules are those of ``broken_rule``, then an id held by more than one
+    row of the whole log ``raw``.  Repeated ids are found by grouping (combined
+    on the map side) and joined back on the id; rows without an id join on a
+    hash instead, so they cannot pile up in one task under the NULL key.  With ``subset``
     (say, one day's rows) only the ids of the subset are counted, which
     reads just the ``id`` column of the log and shuffles only those ids.
     """
@@ -193,21 +200,28 @@ def label_quarantine(raw: DataFrame, subset: DataFrame | None = None) -> DataFra
         ids.groupBy("id")
         .agg(F.count(F.lit(1)).alias("n"))
         .where(F.col("n") > 1)
-        .select("id", F.lit(True).alias("repeated"))
+        .select(F.lit(True).alias("has_id"), F.col("id").alias("key"), F.lit(True).alias("repeated"))
     )
-    with_id = rows.where(F.col("id").isNotNull()).join(repeated, "id", "left")
-    without_id = rows.where(F.col("id").isNull()).withColumn("repeated", F.lit(None).cast("boolean"))
-    rows = with_id.unionByName(without_id)
+    spread = F.xxhash64("user_id", "recitation_timestamp", "created_at", "extracted_at").cast("string")
+    keyed = rows.select(*RAW_COLUMNS, F.col("id").isNotNull().alias("has_id"), F.coalesce("id", spread).alias("key"))
+    labelled = keyed.join(repeated, ["has_id", "key"], "left")
+    reason = F.coalesce(broken_rule(), F.when(F.col("repeated"), F.lit("repeated_id")))
+    return labelled.select(*RAW_COLUMNS, reason.alias("reason"))
+
+
+def broken_rule() -> Column:
+    """The first rule that a raw row breaks by itself, or NULL.
+
+    In order: no id, no event time, no user, no mantra, count text that is not a number.
+    """
     count_text = F.regexp_replace(F.col("count"), r"^\s+|\s+$", "")
-    reason = (
+    return (
         F.when(F.col("id").isNull(), F.lit("no_id"))
         .when(F.col("recitation_timestamp").isNull(), F.lit("no_timestamp"))
         .when(F.col("user_id").isNull(), F.lit("no_user"))
         .when(F.col("mantra_name").isNull(), F.lit("no_mantra"))
         .when(F.col("count").isNotNull() & count_text.try_cast("decimal(38,18)").isNull(), F.lit("bad_count"))
-        .when(F.col("repeated"), F.lit("repeated_id"))
     )
-    return rows.select(*RAW_COLUMNS, reason.alias("reason"))
 
 
 def quarantine_split(raw: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from recitalytics.functions import day_of, month_start, timestamp_literal, to_date_value, week_start
@@ -120,20 +120,46 @@ def hourly_weekday_profile(activity: DataFrame) -> DataFrame:
 
 
 def user_lifetime_totals(activity: DataFrame) -> DataFrame:
-    """Per user over all mantras: mantras, active days, sessions, totals, first and last day."""
-    return (
-        activity.where(F.col("user_id").isNotNull())
-        .groupBy("user_id")
-        .agg(
-            F.count_distinct("mantra_name").alias("mantras"),
-            F.count_distinct("event_date").alias("active_days"),
-            F.count(F.lit(1)).alias("sessions"),
-            F.sum("count").alias("total_count"),
-            F.sum("duration_minutes").alias("total_duration_minutes"),
-            F.min("event_date").alias("first_activity_date"),
-            F.max("event_date").alias("last_activity_date"),
-        )
+    """Per user over all mantras: mantras, active days, sessions, totals, first and last day.
+
+    Sessions are first summed per user, mantra and day, so the distinct counts
+    run over these fewer rows.
+    """
+    per_day = activity.where(F.col("user_id").isNotNull()).groupBy("user_id", "mantra_name", "event_date").agg(
+        F.count(F.lit(1)).alias("sessions"), F.sum("count").alias("count"), F.sum("duration_minutes").alias("minutes")
+    )
+    return per_day.groupBy("user_id").agg(
+        F.count_distinct("mantra_name").alias("mantras"),
+        F.count_distinct("event_date").alias("active_days"),
+        F.sum("sessions").alias("sessions"),
+        F.sum("count").alias("total_count"),
+        F.sum("minutes").alias("total_duration_minutes"),
+        F.min("event_date").alias("first_activity_date"),
+        F.max("event_date").alias("last_activity_date"),
+    )
+
+
+def mantra_switches(activity: DataFrame) -> DataFrame:
+    """Per user: sessions, how many differ in mantra from the one before, and their share.
+
+    Sessions are put in order within each day, then the days are joined end to
+    end, so an account with very many sessions is not sorted in one task.
+    """
+    known = activity.where(F.col("user_id").isNotNull() & F.col("mantra_name").isNotNull())
+    place = F.struct("recitation_timestamp", "id", "mantra_name")
+    in_day = Window.partitionBy("user_id", "event_date").orderBy("recitation_timestamp", "id", "mantra_name")
+    days = known.withColumn("before", F.lag("mantra_name").over(in_day)).groupBy("user_id", "event_date").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.count_if(F.col("mantra_name") != F.col("before")).alias("switches"),
+        F.min(place)["mantra_name"].alias("first"), F.max(place)["mantra_name"].alias("last"),
+    )
+    by_day = Window.partitionBy("user_id").orderBy("event_date")
+    totals = days.withColumn("before", F.lag("last").over(by_day)).groupBy("user_id").agg(
+        F.sum("sessions").alias("sessions"),
+        (F.sum("switches") + F.count_if(F.col("first") != F.col("before"))).alias("switches"),
     )
+    share = F.when(F.col("sessions") > 1, F.col("switches") / (F.col("sessions") - 1))
+    return totals.withColumn("switch_share", share)
 
 
 def cohort_retention(activity: DataFrame, period: str = "month") -> DataFrame:

@@ -73,8 +73,9 @@ def full_run(
 
     Freshness is judged on ``raw``; the tables are built from ``build_from``
     (for example the rows a quarantine passed), or from ``raw`` itself.
-    Returns a freshness row followed by every validation result (none when
-    the build was skipped).  Fails on any failed audit or check.
+    Returns a freshness row followed by every validation result.  The stored
+    tables are validated also when an empty log skipped the build.  Fails on
+    any failed audit or check.
     """
     fresh = quality.freshness(raw, now).first()
     freshness_row = (
@@ -82,12 +83,51 @@ def full_run(
         0 if fresh["status"] == "fresh" else 1, fresh["status"],
     )
     source = raw if build_from is None else build_from
-    outcome = run_transformations(spark, source, warehouse, start, end, now, freshness_row=fresh).first()
-    rows = [freshness_row]
-    if outcome["status"] != "skipped":
-        report = validate_all(spark, warehouse, raise_on_failure=True)
-        rows += [tuple(r) for r in report.collect()]
-    return spark.createDataFrame(rows, CHECK_REPORT)
+    run_transformations(spark, source, warehouse, start, end, now, freshness_row=fresh)
+    report = validate_all(spark, warehouse, raise_on_failure=True)
+    return spark.createDataFrame([freshness_row, *[tuple(r) for r in report.collect()]], CHECK_REPORT)
+
+
+RUN_REPORT = "step string, entry string, value string"
+
+
+def run_report(spark: SparkSession, raw: DataFrame, warehouse: Warehouse, start, end, now) -> DataFrame:
+    """Carry out the scheduled run and return what each step has to report, as text.
+
+    One row per ``step`` and ``entry``, also written to the log: freshness
+    with the age in hours to two decimals, the outcome of the transformations,
+    and row counts, columns and audit results of the stored tables.  Fails as
+    ``full_run`` does.
+    """
+    now = dt.datetime.fromisoformat(now) if isinstance(now, str) else now
+    fresh = quality.freshness(raw, now).first()
+    full_run(spark, raw, warehouse, start, end, now)
+    if fresh["status"] == "empty":
+        entries = {"freshness": {"status": "empty", "record_count": 0}, "transformations": {"status": "skipped"}}
+    else:
+        hours = fresh["hours_since_last"]
+        entries = {
+            "freshness": {
+                "status": fresh["status"], "latest_record": fresh["latest_record_time"],
+                "hours_since_last": None if hours is None else f"{hours:.2f}", "total_records": fresh["record_count"],
+            },
+            "transformations": {"status": "success", "timestamp": now.isoformat()},
+        }
+    keys = CLEANSED_SPEC.not_null
+    counts = quality.audit_counts(read_cleansed(spark, warehouse), keys, ("id",)).first()
+    entries["validate_cleansed"] = {
+        "num_records_validated": counts["rows"], "validation_timestamp": now.isoformat(),
+        "columns": ", ".join(CLEANSED_SPEC.columns), "duplicate_count": counts["repeated_id"],
+        "null_checks_passed": {c: counts[f"null_{c}"] for c in keys},
+    }
+    daily = read_daily(spark, warehouse).count()
+    entries["validate_marts"] = {"status": "empty", "num_records": 0} if not daily else {
+        "num_records_validated": daily, "validation_timestamp": now.isoformat(), "columns": ", ".join(DAILY_SPEC.columns),
+    }
+    rows = [(step, k, None if v is None else str(v)) for step, found in entries.items() for k, v in found.items()]
+    for row in rows:
+        log.info("%s: %s = %s", *row)
+    return spark.createDataFrame(rows, RUN_REPORT)
 
 
 def _write_days(spark: SparkSession, warehouse: Warehouse, cleansed: DataFrame, daily: DataFrame, days) -> None:
@@ -111,7 +151,7 @@ def backfill_missing_days(
     start, end = as_date(start), as_date(end)
     cleansed = cleanse(raw, start, end, with_day=True)
     source_days = {r[0] for r in cleansed.select(DAY_PARTITION).distinct().collect()}
-    built = days_with_rows(spark, warehouse.path(DAILY_SPEC), DAILY_SPEC.schema)
+    built = days_with_rows(spark, warehouse.path(DAILY_SPEC), DAILY_SPEC.schema, start, end)
     missing = sorted(source_days - built)
     if not missing:
         return spark.createDataFrame([], BACKFILL_RESULT)

@@ -3,11 +3,10 @@
 Running every request as its own build would scan the log once per
 request.  Instead the replay works in three steps:
 
-1. One distributed pass measures, for every request and every day of its
-   window, what the request would see: rows present, and whether the
-   day's or the window's audit would fail.  Requests only see rows landed
-   by their request time.  The result has one row per request-day, so its
-   size follows the schedule, not the log.
+1. The log is reduced to what decides a request: for every day, when its
+   first row landed and from when on its audit fails, and the requests whose
+   window holds an id on two days.  Requests only see rows landed by their
+   request time.  These facts follow the number of days and requests, not the log.
 2. The requests are then applied one at a time, in order, to that small
    table of facts: a range rebuild replaces its days (or fails as a whole),
    a backfill builds the days that are missing at that moment, a full run
@@ -16,16 +15,18 @@ request.  Instead the replay works in three steps:
 3. One more distributed pass builds each day's rows from the log as the
    winning request saw it, and writes the tables once.
 
-The decisions are stored as a replay log before the tables are written, so
-a restart reuses them and rewrites the same tables.
+The decisions are stored before the tables are written, under a digest of the
+requests, so a restart reuses them and rewrites the same tables, while other
+requests are decided anew.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recitalytics.operators import quality
@@ -54,33 +55,38 @@ def _request_days(requests: DataFrame) -> DataFrame:
     )
 
 
-def request_facts(rows: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """What each request sees: per request-day rows and day audit, per request window audit.
+def day_facts(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """When each day first had rows and first failed its audit, and the ids that span several days.
 
-    ``rows`` holds cleansed rows with ``event_date`` and
-    ``extracted_at``.  The request-day table is bounded by the schedule, so
-    adaptive execution broadcasts it into the join with the log.
+    ``rows`` holds cleansed rows with ``event_date`` and ``extracted_at``.  The log
+    is reduced before any request is looked at: to one row per day, and to the
+    landings of ids that occur more than once.
     """
-    seen = rows.join(_request_days(requests), DAY_PARTITION).where(
-        F.col("extracted_at") <= F.col("requested_at")
-    )
     bad_row = quality.any_null(CLEANSED_SPEC.not_null)
-    per_id_day = seen.groupBy("run_id", DAY_PARTITION, "id").agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(bad_row).alias("nulls")
-    )
-    per_day = per_id_day.groupBy("run_id", DAY_PARTITION).agg(
-        F.sum("n").alias("rows"),
-        (F.sum("nulls") + F.count_if(F.col("n") > 1)).alias("day_violations"),
+    landings = rows.groupBy(DAY_PARTITION).agg(
+        F.min("extracted_at").alias("first_at"), F.min(F.when(bad_row, F.col("extracted_at"))).alias("null_at")
     )
-    # An id may repeat across days of one window: count ids per request.
-    per_id = per_id_day.groupBy("run_id", "id").agg(F.sum("n").alias("n"), F.sum("nulls").alias("nulls"))
-    per_window = per_id.groupBy("run_id").agg(
-        (F.sum("nulls") + F.count_if(F.col("n") > 1)).alias("window_violations")
+    ids = rows.select("id", DAY_PARTITION, "extracted_at")
+    repeated = ids.groupBy("id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("id")
+    copies = stage(ids.join(repeated, "id", "left_semi"))
+    order = Window.partitionBy("id", DAY_PARTITION).orderBy("extracted_at")
+    again = copies.withColumn("n", F.row_number().over(order)).where("n = 2")
+    again = again.groupBy(DAY_PARTITION).agg(F.min("extracted_at").alias("again_at"))
+    per_day = landings.join(again, DAY_PARTITION, "left").select(
+        DAY_PARTITION, "first_at", F.least("null_at", "again_at").alias("fails_from")
     )
-    return per_day, per_window
+    per_id_day = copies.groupBy("id", DAY_PARTITION).agg(F.min("extracted_at").alias("first_at"))
+    several = per_id_day.groupBy("id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("id")
+    return per_day, per_id_day.join(several, "id", "left_semi")
+
+
+def requests_with_ids_on_two_days(spanning: DataFrame, requests: DataFrame) -> DataFrame:
+    """Requests whose window, as landed then, holds an id on more than one day."""
+    seen = spanning.join(_request_days(requests), DAY_PARTITION).where(F.col("first_at") <= F.col("requested_at"))
+    return seen.groupBy("run_id", "id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("run_id").distinct()
 
 
-def decide(requests: list, per_day: dict, per_window: dict) -> tuple[list, dict, dict | None]:
+def decide(requests: list, per_day: dict, on_two_days: set) -> tuple[list, dict, dict | None]:
     """Apply the requests in order to the measured facts.
 
     Returns the replay log, the winning request per day, and the winners as
@@ -100,20 +106,26 @@ def decide(requests: list, per_day: dict, per_window: dict) -> tuple[list, dict,
             log_rows.append((*key, "invalid", 0))
             continue
         days = days_between(start, end)
-        facts = {d: per_day.get((r["run_id"], d), (0, 0)) for d in days}
+        landed, failing = set(), set()
+        for d in days:
+            first_at, fails_from = per_day.get(d, (None, None))
+            if first_at is not None and first_at <= r["requested_at"]:
+                landed.add(d)
+            if fails_from is not None and fails_from <= r["requested_at"]:
+                failing.add(d)
         if kind == "range":
-            if per_window.get(r["run_id"], 0) > 0:
+            if failing or r["run_id"] in on_two_days:
                 log_rows.append((*key, "audit_failed", 0))
                 continue
             for d in days:
-                if facts[d][0] > 0:
+                if d in landed:
                     stored[d] = (r["run_id"], r["requested_at"])
                 else:
                     stored.pop(d, None)
             log_rows.append((*key, "applied", len(days)))
         else:
-            missing = [d for d in days if facts[d][0] > 0 and d not in stored]
-            if any(facts[d][1] > 0 for d in missing):
+            missing = [d for d in days if d in landed and d not in stored]
+            if failing.intersection(missing):
                 log_rows.append((*key, "audit_failed", 0))
                 continue
             for d in missing:
@@ -151,12 +163,13 @@ DECISIONS = "scope string, event_date date, run_id bigint, requested_at timestam
 
 
 def _store_decisions(spark: SparkSession, path: str, winners: dict, at_last_full) -> None:
-    rows = [("final", d, run_id, at) for d, (run_id, at) in sorted(winners.items())]
+    rows = [("decided", None, None, None)]
+    rows += [("final", d, run_id, at) for d, (run_id, at) in sorted(winners.items())]
     if at_last_full is not None:
         full_winners, full_at = at_last_full
         rows += [("at_full", d, run_id, at) for d, (run_id, at) in sorted(full_winners.items())]
         rows.append(("full_run", None, None, full_at))
-    spark.createDataFrame(rows, DECISIONS).write.mode("overwrite").parquet(path)
+    spark.createDataFrame(rows, DECISIONS).coalesce(1).write.mode("overwrite").parquet(path)  # one file: all or nothing
 
 
 def _load_decisions(spark: SparkSession, path: str):
@@ -167,6 +180,8 @@ def _load_decisions(spark: SparkSession, path: str):
         if "PATH_NOT_FOUND" in str(exc):
             return None
         raise
+    if not rows:  # stopped while they were written
+        return None
     winners = {r.event_date: (r.run_id, r.requested_at) for r in rows if r.scope == "final"}
     full_at = [r.requested_at for r in rows if r.scope == "full_run"]
     at_last_full = None
@@ -187,19 +202,19 @@ def replay_run_requests(
     """
     base = f"{warehouse.root.rstrip('/')}/replay"
     cleansed = stage(cleansed_with_landing(raw))
-    stored = _load_decisions(spark, f"{base}/decisions")
+    request_rows = [r.asDict() for r in requests.select(*RUN_REQUESTS.fieldNames()).collect()]
+    digest = hashlib.sha256("\n".join(sorted(str(r) for r in request_rows)).encode()).hexdigest()[:16]
+    decisions = f"{base}/decisions-{digest}"
+    stored = _load_decisions(spark, decisions)
     if stored is None:
-        request_rows = [r.asDict() for r in requests.select(*RUN_REQUESTS.fieldNames()).collect()]
-        per_day_df, per_window_df = request_facts(cleansed, requests)
-        per_day = {
-            (r["run_id"], r[DAY_PARTITION]): (r["rows"], r["day_violations"]) for r in per_day_df.collect()
-        }
-        per_window = {r["run_id"]: r["window_violations"] for r in per_window_df.collect()}
-        log_rows, winners, at_last_full = decide(request_rows, per_day, per_window)
+        facts, spanning = day_facts(cleansed)
+        per_day = {r[DAY_PARTITION]: (r["first_at"], r["fails_from"]) for r in facts.collect()}
+        on_two_days = {r["run_id"] for r in requests_with_ids_on_two_days(spanning, requests).collect()}
+        log_rows, winners, at_last_full = decide(request_rows, per_day, on_two_days)
         spark.createDataFrame(log_rows, REPLAY_LOG).write.mode("overwrite").parquet(f"{base}/log")
         for row in log_rows:
             log.info("request %s (%s, %s): %s", row[0], row[2], row[1], row[3])
-        _store_decisions(spark, f"{base}/decisions", winners, at_last_full)
+        _store_decisions(spark, decisions, winners, at_last_full)
     else:
         winners, at_last_full = stored
         log.info("resuming replay from stored decisions")

@@ -10,6 +10,10 @@ so a merge rewrites only the days its rows touch instead of the whole table:
    those ids live now (an edit may have moved a session to another day);
 2. the stored rows of those days and the incoming rows compete per id;
 3. the affected days are replaced, and a day left without rows is emptied.
+
+Each id keeps how many rows it had in each load.  A load that is merged again
+replaces its own numbers, so repeating a merge, or retrying one that stopped
+halfway, changes nothing.
 """
 
 from __future__ import annotations
@@ -18,18 +22,17 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import DateType, LongType, MapType, StructField, StructType
 
 from recitalytics.operators.history import RAW_COLUMNS, latest_version_per_id
 from recitalytics.plans.refresh import replace_days, stage
-from recitalytics.schemas import DAY_PARTITION, RAW_LOG, columns_schema
+from recitalytics.schemas import DAY_PARTITION, RAW_LOG
 
 log = logging.getLogger(__name__)
 
-LATEST_SCHEMA = columns_schema(
-    ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in RAW_LOG.fields) + ", versions bigint"
-)
-_STORED_SCHEMA = StructType(list(LATEST_SCHEMA.fields) + [StructField(DAY_PARTITION, DateType(), True)])
+LATEST_SCHEMA = StructType([*RAW_LOG.fields, StructField("versions", LongType())])
+_MERGED_SCHEMA = StructType([*RAW_LOG.fields, StructField("rows_by_load", MapType(LongType(), LongType()))])
+_STORED_SCHEMA = StructType(list(_MERGED_SCHEMA.fields) + [StructField(DAY_PARTITION, DateType(), True)])
 _NULL_DAY_FOLDER = f"{DAY_PARTITION}=__HIVE_DEFAULT_PARTITION__"
 
 
@@ -47,7 +50,32 @@ def read_latest(spark: SparkSession, path: str) -> DataFrame:
     stored = _stored(spark, path)
     if stored is None:
         return spark.createDataFrame([], LATEST_SCHEMA)
-    return stored.select(*LATEST_SCHEMA.fieldNames())
+    versions = F.aggregate(F.map_values("rows_by_load"), F.lit(0).cast("bigint"), lambda total, n: total + n)
+    return stored.select(*RAW_COLUMNS, versions.alias("versions"))
+
+
+def _latest_with_loads(rows: DataFrame) -> DataFrame:
+    """Latest version of each id, with the number of its rows by load."""
+    per_load = rows.groupBy("id", F.coalesce("load_id", F.lit(-1)).alias("n")).agg(F.count(F.lit(1)).alias("rows"))
+    by_load = per_load.groupBy("id").agg(F.map_from_entries(F.collect_list(F.struct("n", "rows"))).alias("rows_by_load"))
+    return latest_version_per_id(rows).drop("versions").join(by_load, "id").select(*_MERGED_SCHEMA.fieldNames())
+
+
+def _merged(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The later of the stored and the incoming version of each id, and the row counts of both."""
+
+    def version(side: str):
+        order = [F.col(f"{side}.{c}").alias(f"by_{c}") for c in ("updated_at", "extracted_at", "load_id")]
+        return F.struct(*order, *[F.col(f"{side}.{c}") for c in RAW_COLUMNS])
+
+    both = stored.alias("old").join(incoming.alias("new"), F.col("old.id") == F.col("new.id"), "full")
+    none = F.create_map().cast("map<bigint,bigint>")
+    loads = F.map_zip_with(
+        F.coalesce("old.rows_by_load", none), F.coalesce("new.rows_by_load", none), lambda _, old, new: F.coalesce(new, old)
+    )
+    return both.select(F.greatest(version("old"), version("new")).alias("best"), loads.alias("rows_by_load")).select(
+        *[F.col(f"best.{c}") for c in RAW_COLUMNS], "rows_by_load"
+    )
 
 
 def _with_day(df: DataFrame) -> DataFrame:
@@ -58,17 +86,15 @@ def merge_latest_versions(spark: SparkSession, path: str, updates: DataFrame) ->
     """Upsert raw rows into the table of latest versions keyed on ``id``.
 
     Stored rows and new rows compete under the same ordering (latest
-    ``updated_at``, then landing time, then load); ``versions`` adds up the
-    rows each id has had.  Only the days touched by the incoming ids are
+    ``updated_at``, then landing time, then load); ``versions`` is the number of
+    rows each id has had.  ``updates`` must hold whole loads.  Only the days touched by the incoming ids are
     read and rewritten; the merged rows are staged first because the merge
     reads the folders it replaces.  Returns the whole stored table.
     """
-    incoming = updates.where(F.col("id").isNotNull()).select(
-        *RAW_COLUMNS, F.lit(1).cast("bigint").alias("versions")
-    )
+    incoming = _latest_with_loads(updates.where(F.col("id").isNotNull()).select(*RAW_COLUMNS))
     stored = _stored(spark, path)
     if stored is None:
-        first = _with_day(latest_version_per_id(incoming, versions_column="versions"))
+        first = _with_day(incoming)
         first.hint("rebalance", DAY_PARTITION).write.partitionBy(DAY_PARTITION).parquet(path)
         return read_latest(spark, path)
 
@@ -83,12 +109,10 @@ def merge_latest_versions(spark: SparkSession, path: str, updates: DataFrame) ->
     in_scope = F.col(DAY_PARTITION).isin(dated) if dated else F.lit(False)
     if None in affected:
         in_scope = in_scope | F.col(DAY_PARTITION).isNull()
-    touched = stored.where(in_scope).select(*LATEST_SCHEMA.fieldNames())
-    merged = stage(_with_day(latest_version_per_id(
-        touched.unionByName(incoming.select(*LATEST_SCHEMA.fieldNames())), versions_column="versions"
-    )))
+    touched = stored.where(in_scope).select(*_MERGED_SCHEMA.fieldNames())
+    merged = stage(_with_day(_merged(touched, incoming)))
     replace_days(spark, merged, path, _STORED_SCHEMA, dated)
     if None in affected and merged.where(F.col(DAY_PARTITION).isNull()).isEmpty():
-        spark.createDataFrame([], LATEST_SCHEMA).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{_NULL_DAY_FOLDER}")
+        spark.createDataFrame([], _MERGED_SCHEMA).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{_NULL_DAY_FOLDER}")
     log.info("merged latest versions into %s (%d days rewritten)", path, len(affected))
     return read_latest(spark, path)

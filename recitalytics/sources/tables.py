@@ -98,6 +98,13 @@ def _check_frame(df: DataFrame, schema: StructType, extra: tuple[str, ...] = ())
     )
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists, in any storage that Spark reads."""
+    jvm = spark.sparkContext._jvm
+    place = jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+
+
 def write_table(
     df: DataFrame,
     path: str,
@@ -118,7 +125,7 @@ def write_table(
     """
     if mode not in WRITE_MODES:
         raise ValueError(f"mode must be one of {WRITE_MODES}, not {mode!r}")
-    if must_exist and not stored_columns(df.sparkSession, path):
+    if must_exist and not path_exists(df.sparkSession, path):
         raise ValueError(f"table {table_name or path} does not exist; create it first")
     checked = _check_frame(df, schema, partition_by)
     obs = Observation("rows_written")

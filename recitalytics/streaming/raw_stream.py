@@ -19,10 +19,7 @@ ROLLUP_DELTA = columns_schema(
     "total_count bigint, total_duration_minutes bigint, batch_id bigint"
 )
 LOAD_MARKS = columns_schema("load_id bigint, max_ts timestamp_ntz, batch_id bigint")
-FRESHNESS_BY_LOAD = columns_schema(
-    "load_id bigint, extracted_at timestamp_ntz, latest_record_time timestamp_ntz, "
-    "hours_since_last double, status string, batch_id bigint"
-)
+LOAD_TIMES = columns_schema("load_id bigint, extracted_at timestamp_ntz, latest_here timestamp_ntz, batch_id bigint")
 
 
 def read_raw_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -82,14 +79,16 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
-def _loads_in_order(rows: DataFrame) -> DataFrame:
-    """Per load of a micro-batch: its greatest event time and the greatest of the loads before it.
+def _thresholds(marks: DataFrame, delay_hours: int) -> DataFrame:
+    """Per load: the greatest event time of all loads with a smaller number, less the delay.
 
-    A micro-batch holds at most a few loads, so this window over them is tiny.
+    A load may have several marks, one for each batch that brought rows of it.
+    The window runs over one row per load.
     """
-    per_load = rows.groupBy("load_id").agg(F.max("recitation_timestamp").alias("max_ts"))
     earlier = Window.orderBy("load_id").rowsBetween(Window.unboundedPreceding, -1)
-    return per_load.withColumn("before", F.max("max_ts").over(earlier))
+    per_load = marks.groupBy("load_id").agg(F.max("max_ts").alias("max_ts"))
+    limit = F.max("max_ts").over(earlier) - F.make_dt_interval(hours=F.lit(delay_hours))
+    return per_load.select("load_id", limit.alias("watermark"))
 
 
 def rollup_stream_with_watermark(
@@ -99,7 +98,8 @@ def rollup_stream_with_watermark(
 
     Before load k the watermark is the greatest event time of the earlier
     loads minus ``delay_hours``; a row of load k older than that is dropped.
-    Loads are taken in ascending ``load_id``, also within one micro-batch.
+    Loads are taken in ascending ``load_id``, also within one micro-batch, and a
+    load that arrives in parts is judged like one that arrives whole.
     The state is a set of per-batch partial aggregates plus each load's
     greatest event time, both in folders keyed by batch id; the current
     rollup is the sum of the partials (see ``read_rollup``).
@@ -108,12 +108,10 @@ def rollup_stream_with_watermark(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.where(has_id_and_time()).select(*cleansed_columns(batch), "load_id").persist()
-        before = _prior(spark, marks, LOAD_MARKS, batch_id).agg(F.max("max_ts")).scalar()
-        loads = _loads_in_order(rows)
-        limit = F.greatest(F.col("before"), before) - F.make_dt_interval(hours=F.lit(delay_hours))
-        thresholds = loads.select("load_id", limit.alias("watermark"), "max_ts")
-        kept = rows.join(F.broadcast(thresholds), "load_id").where(
+        rows = batch.where(has_id_and_time()).select(*cleansed_columns(batch), "load_id")
+        here = batch.groupBy("load_id").agg(F.max("recitation_timestamp").alias("max_ts"))
+        known = _prior(spark, marks, LOAD_MARKS, batch_id).select("load_id", "max_ts").unionByName(here)
+        kept = rows.join(F.broadcast(_thresholds(known, delay_hours)), "load_id").where(
             F.col("watermark").isNull() | (F.col("recitation_timestamp") >= F.col("watermark"))
         )
         partial = kept.groupBy(
@@ -124,8 +122,7 @@ def rollup_stream_with_watermark(
             F.sum("duration_minutes").alias("total_duration_minutes"),
         )
         _write_batch(partial, deltas, batch_id)
-        _write_batch(thresholds.select("load_id", "max_ts"), marks, batch_id)
-        rows.unpersist()
+        _write_batch(here, marks, batch_id)
         log.info("rollup batch %d applied", batch_id)
 
     query = (
@@ -147,24 +144,14 @@ def read_rollup(spark: SparkSession, state: str) -> DataFrame:
     )
 
 
-def freshness_stream_by_load(stream: DataFrame, monitor: str, checkpoint: str, limit_hours: int = 24) -> None:
-    """After every load, judge freshness at the load's landing time from the newest ``created_at`` so far."""
+def freshness_stream_by_load(stream: DataFrame, monitor: str, checkpoint: str) -> None:
+    """Note the landing time and newest ``created_at`` of every arriving load, or part of a load."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        earlier = _prior(spark, monitor, FRESHNESS_BY_LOAD, batch_id).agg(F.max("latest_record_time")).scalar()
-        per_load = batch.groupBy("load_id").agg(
+        times = batch.groupBy("load_id").agg(
             F.min("extracted_at").alias("extracted_at"), F.max("created_at").alias("latest_here")
         )
-        upto = Window.orderBy("load_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        latest = F.greatest(F.max("latest_here").over(upto), earlier)
-        out = per_load.withColumn("latest_record_time", latest).withColumn(
-            "hours_since_last", hours_between(F.col("extracted_at"), F.col("latest_record_time"))
-        ).select(
-            "load_id", "extracted_at", "latest_record_time", "hours_since_last",
-            F.when(F.col("hours_since_last") < limit_hours, "fresh").otherwise("stale").alias("status"),
-        )
-        _write_batch(out, monitor, batch_id)
+        _write_batch(times, monitor, batch_id)
 
     query = (
         stream.writeStream.foreachBatch(process)
@@ -175,7 +162,15 @@ def freshness_stream_by_load(stream: DataFrame, monitor: str, checkpoint: str, l
     _run(query)
 
 
-def read_freshness_monitor(spark: SparkSession, monitor: str) -> DataFrame:
-    return spark.read.schema(FRESHNESS_BY_LOAD).parquet(monitor).drop("batch_id")
-
-
+def read_freshness_monitor(spark: SparkSession, monitor: str, limit_hours: int = 24) -> DataFrame:
+    """Freshness at the landing of every load, from the newest ``created_at`` of it and the loads before."""
+    parts = spark.read.schema(LOAD_TIMES).parquet(monitor)
+    loads = parts.groupBy("load_id").agg(
+        F.min("extracted_at").alias("extracted_at"), F.max("latest_here").alias("latest_here")
+    )
+    so_far = Window.orderBy("load_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    timed = loads.select("load_id", "extracted_at", F.max("latest_here").over(so_far).alias("latest_record_time"))
+    hours = hours_between(F.col("extracted_at"), F.col("latest_record_time"))
+    return timed.withColumn("hours_since_last", hours).withColumn(
+        "status", F.when(F.col("hours_since_last") < limit_hours, "fresh").otherwise("stale")
+    )

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 
 from pyspark.sql import functions as F
 
 from recitalytics.plans.builds import AuditFailed, Warehouse, build_daily_window, read_daily, rebuild_lifetime_summary
 from recitalytics.plans.pipeline import backfill_missing_days
-from recitalytics.plans.replay import replay_run_requests
+from recitalytics.plans.replay import DECISIONS, replay_run_requests
 from recitalytics.schemas import RUN_REQUESTS
 
 from tests.rows import T, raw_rows
@@ -81,9 +82,24 @@ def test_replay_equals_sequential_builds(spark, scratch_dir):
     assert D(2024, 3, 3) not in days and D(2024, 3, 5) in days
 
 
-def test_a_restarted_replay_reuses_its_decisions(spark, scratch_dir):
+def _fresh(spark, raw, requests, folder):
+    return sorted(map(str, _one_at_a_time(spark, raw, requests, Warehouse(folder)).collect()))
+
+
+def test_a_stop_while_decisions_are_written_is_made_good(spark, scratch_dir):
+    raw, requests = _raw(spark), _requests(spark)
+    expected = _fresh(spark, raw, requests, f"{scratch_dir}/seq")
+    warehouse = Warehouse(f"{scratch_dir}/replay")
+    replay_run_requests(spark, raw, requests, warehouse)
+    (decisions,) = glob.glob(f"{scratch_dir}/replay/replay/decisions-*")
+    spark.createDataFrame([], DECISIONS).write.mode("overwrite").parquet(decisions)  # as a stop leaves the folder
+    for _ in range(2):  # the second time from the stored decisions
+        assert sorted(map(str, replay_run_requests(spark, raw, requests, warehouse).collect())) == expected
+
+
+def test_a_new_request_on_an_existing_warehouse_is_applied(spark, scratch_dir):
     raw, requests = _raw(spark), _requests(spark)
     warehouse = Warehouse(f"{scratch_dir}/replay")
-    first = replay_run_requests(spark, raw, requests, warehouse).collect()
-    again = replay_run_requests(spark, raw, requests.limit(0), warehouse).collect()
-    assert sorted(map(tuple, first)) == sorted(map(tuple, again))
+    replay_run_requests(spark, raw, requests.where("run_id < 5"), warehouse)
+    got = sorted(map(str, replay_run_requests(spark, raw, requests, warehouse).collect()))
+    assert got == _fresh(spark, raw, requests, f"{scratch_dir}/seq")

@@ -80,3 +80,25 @@ def test_export_stream_lands_every_row_once(spark, sf0001, scratch_dir):
     assert landed.count() == expected
     assert landed.where(F.col("extracted_at") < F.lit(started.isoformat(sep=" ")).cast("timestamp_ntz")).count() == 0
     assert landed.where("load_id is null or notes is not null").count() == 0
+
+
+def test_a_load_in_two_parts_counts_like_a_whole_one(spark, scratch_dir):
+    day, base = dt.timedelta(days=1), T(2024, 5, 10, 12)
+    parts = [
+        [("a", "u", "m", "1", 1.0, base, base + day, 1)],
+        [("b", "u", "m", "1", 1.0, base + 4 * day, base + 5 * day, 2)],
+        [("c", "u", "m", "1", 1.0, base, base + 6 * day, 2)],  # behind load 2's own first part only
+    ]
+    results = []
+    for name, steps in (("parts", parts), ("whole", [parts[0], parts[1] + parts[2]])):
+        landing, state = f"{scratch_dir}/{name}", f"{scratch_dir}/{name}-state"
+        for step in steps:
+            raw_rows(spark, step).coalesce(1).write.mode("append").parquet(landing)
+            stream = raw_stream.read_raw_stream(spark, landing)
+            raw_stream.rollup_stream_with_watermark(stream, f"{state}/rollup", f"{state}/c1")
+            raw_stream.freshness_stream_by_load(stream, f"{state}/times", f"{state}/c2")
+        results.append((
+            sorted(map(str, raw_stream.read_rollup(spark, f"{state}/rollup").collect())),
+            sorted(map(str, raw_stream.read_freshness_monitor(spark, f"{state}/times").collect())),
+        ))
+    assert results[0] == results[1] and len(results[0][0]) == 2 and len(results[0][1]) == 2
