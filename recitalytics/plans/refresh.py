@@ -17,6 +17,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from recitalytics.schemas import DAY_PARTITION
 from recitalytics.sources.locations import fresh_folder
+from recitalytics.sources.tables import path_exists
 
 
 def stage(df: DataFrame) -> DataFrame:
@@ -78,12 +79,9 @@ def read_days(
     with_day = schema
     if DAY_PARTITION not in schema.fieldNames():
         with_day = StructType(list(schema.fields) + [StructField(DAY_PARTITION, DateType(), True)])
-    try:
-        table = spark.read.schema(with_day).parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc):
-            return spark.createDataFrame([], with_day)
-        raise
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], with_day)
+    table = spark.read.schema(with_day).parquet(path)
     if start is not None and end is not None:
         table = table.where(F.col(DAY_PARTITION).between(F.lit(start), F.lit(end)))
     return table

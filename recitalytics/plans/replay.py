@@ -35,6 +35,7 @@ from recitalytics.operators.rollups import lifetime_summary
 from recitalytics.plans.builds import Warehouse, read_daily
 from recitalytics.plans.refresh import days_between, stage
 from recitalytics.schemas import CLEANSED_SPEC, DAILY_SPEC, DAY_PARTITION, LIFETIME_SPEC, RUN_REQUESTS
+from recitalytics.sources.tables import path_exists
 
 log = logging.getLogger(__name__)
 
@@ -174,12 +175,9 @@ def _store_decisions(spark: SparkSession, path: str, winners: dict, at_last_full
 
 def _load_decisions(spark: SparkSession, path: str):
     """Decisions stored by an earlier, interrupted replay, or ``None``."""
-    try:
-        rows = spark.read.schema(DECISIONS).parquet(path).collect()
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc):
-            return None
-        raise
+    if not path_exists(spark, path):
+        return None
+    rows = spark.read.schema(DECISIONS).parquet(path).collect()
     if not rows:  # stopped while they were written
         return None
     winners = {r.event_date: (r.run_id, r.requested_at) for r in rows if r.scope == "final"}

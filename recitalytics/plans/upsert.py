@@ -27,6 +27,7 @@ from pyspark.sql.types import DateType, LongType, MapType, StructField, StructTy
 from recitalytics.operators.history import RAW_COLUMNS, latest_version_per_id
 from recitalytics.plans.refresh import replace_days, stage
 from recitalytics.schemas import DAY_PARTITION, RAW_LOG
+from recitalytics.sources.tables import path_exists
 
 log = logging.getLogger(__name__)
 
@@ -37,12 +38,7 @@ _NULL_DAY_FOLDER = f"{DAY_PARTITION}=__HIVE_DEFAULT_PARTITION__"
 
 
 def _stored(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(_STORED_SCHEMA).parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc):
-            return None
-        raise
+    return spark.read.schema(_STORED_SCHEMA).parquet(path) if path_exists(spark, path) else None
 
 
 def read_latest(spark: SparkSession, path: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from recitalytics.functions import hours_between
 from recitalytics.operators.cleanse import cleansed_columns, has_id_and_time
 from recitalytics.schemas import CLEANSED, RAW_LOG, columns_schema
+from recitalytics.sources.tables import path_exists
 
 log = logging.getLogger(__name__)
 
@@ -59,13 +60,9 @@ def read_cleansed_sink(spark: SparkSession, sink: str) -> DataFrame:
 
 def _prior(spark: SparkSession, path: str, schema: StructType, batch_id: int) -> DataFrame:
     """Rows a batch-keyed state folder holds for earlier batches (none when it does not exist yet)."""
-    try:
-        table = spark.read.schema(schema).parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
-    return table.where(F.col("batch_id") < batch_id)
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).where(F.col("batch_id") < batch_id)
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
