@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recitalytics.llm.bpe import SPLIT, read_tokenizer, vocabulary
+from recitalytics.llm.bpe import SPLIT, codec, read_tokenizer, vocabulary
 from recitalytics.llm.tasks import map_tables, text_column
 from recitalytics.plans.refresh import stage
 
@@ -33,13 +33,19 @@ def _encoding(tokenizer_json: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ids, special_tokens=added)
 
 
-def _cut(tokenizer_json: str, capacity: int, end_id: int, with_ids: bool):
-    encoding = _encoding(tokenizer_json)
+def token_ids(tokenizer_json: str, text: str) -> array:
+    """Ids of a whole text, as unsigned 32-bit integers."""
+    try:
+        return array("I", _encoding(tokenizer_json).encode(text, allowed_special="all"))
+    except ValueError:  # its splitting gives up on about a million white-space characters in a row
+        return array("I", codec(tokenizer_json).encode(text))
+
 
+def _cut(tokenizer_json: str, capacity: int, end_id: int, with_ids: bool):
     def work(texts: pa.Array) -> pa.Array:
         offsets, rows = [0], []
         for text in texts:
-            ids = array("I", encoding.encode(text.as_py() or "", allowed_special="all"))
+            ids = token_ids(tokenizer_json, text.as_py() or "")
             ids.append(end_id)
             start, stop = 0, (len(ids) - 1) % capacity + 1
             while start < len(ids):
@@ -161,7 +167,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, group_rows: int = 50_00
     for turn in range(exchanges + 1):
         rows = waiting.count()
         groups = max(1, -(-rows // group_rows))
-        dealt = waiting.select(columns).repartition(groups, F.xxhash64("doc_id", "piece", "start", F.lit(turn)))
+        dealt = waiting.select(columns).repartition(groups)  # evenly, whatever ids repeat
         packed = stage(
             map_tables(
                 dealt.sortWithinPartitions(F.desc("length"), "doc_id", "piece"), schema, _pack_partition, capacity, turn

@@ -17,7 +17,7 @@ from recitalytics.llm.bpe import Codec, encode_and_decode, read_tokenizer
 from recitalytics.llm.components import connected_components
 from recitalytics.llm.jobs import tokenizer_path
 from recitalytics.llm.packing import (
-    best_fit_decreasing, cut_documents, fewest_sequences, pack_documents, pack_pieces, token_sequences,
+    best_fit_decreasing, cut_documents, fewest_sequences, pack_documents, pack_pieces, token_ids, token_sequences,
 )
 from recitalytics.llm.secret_scan import find_secrets, secret_spans, without_secrets
 from recitalytics.llm.sharding import communication_matrix, shuffle_into_shards
@@ -181,6 +181,12 @@ def test_packing_keeps_every_token(docs, texts, reference):
     assert pack_documents(empty_like(docs), tokenizer_path()).count() == 0
 
 
+def test_endless_white_space_is_tokenized():
+    tokenizer = read_tokenizer(tokenizer_path())
+    for text in ("a" + "\n" * 1_000_000 + "b", " " * 1_000_000):
+        assert Codec(tokenizer).decode(token_ids(tokenizer, text).tobytes()) == text
+
+
 def test_sequences_hold_their_pieces(docs):
     pieces = cut_documents(docs, tokenizer_path(), capacity=64)
     placed = pack_pieces(pieces, capacity=64)
