@@ -176,7 +176,15 @@ def near_duplicate_groups(
 
 
 def one_of_each_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **settings) -> DataFrame:
-    """The documents whose id is the smallest of their group, with all columns (see ``near_duplicate_groups``)."""
-    groups = near_duplicate_groups(docs, doc_id=doc_id, text=text, **settings)
-    copies = groups.where("doc_id <> component_id").select(F.col("doc_id").alias(doc_id))
-    return docs.join(copies, doc_id, "left_anti").select(docs.columns)
+    """One document of each group of near duplicates, with all columns (see ``near_duplicate_groups``).
+
+    It is the one with the smallest id; null ids come last.  Of rows that share
+    the id, one stays, and a row's group never depends on another with its id.
+    """
+    # Rows are told apart by a number of their own, written so that it stays the same.
+    rows = stage(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")))
+    own_id = F.col("doc").getField(doc_id)
+    ordered = rows.select(F.struct(own_id.isNull(), own_id, "row").alias("key"), F.col("doc").getField(text).alias("text"))
+    groups = near_duplicate_groups(ordered, doc_id="key", **settings)
+    copies = groups.where("doc_id <> component_id").select("doc_id.row")
+    return rows.join(copies, "row", "left_anti").select("doc.*")

@@ -115,6 +115,13 @@ def test_groups_of_near_duplicates(docs, texts):
     assert near_duplicate_groups(empty_like(docs)).count() == 0
 
 
+def test_one_document_stays_where_ids_repeat_or_miss(spark):
+    a, b, c = (words(i, 60) for i in (201, 202, 203))
+    rows = [(5, a), (5, a), (3, a), (5, b), (None, b), (None, c), (None, c), (7, None), (8, "")]
+    kept = one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(3, a), (5, b), (None, c), (7, None)], key=str)
+
+
 def test_trees_that_are_split_lose_no_link(spark):
     draw = np.random.default_rng(1)
     centre = draw.integers(0, 1 << 63, 6)
