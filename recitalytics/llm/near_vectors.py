@@ -74,7 +74,7 @@ def _compare(axes: np.ndarray, threshold: float, cells: int = 1_000_000):
                 np.add.at(links, b, copies[a])
                 root = component_roots(len(group), a, b, root)
         found = np.flatnonzero(links)
-        ids = table["first_id"].to_numpy()
+        ids = table["node"].to_numpy()
         yield pa.table({"a": ids[found], "b": ids[root[found]], "links": links[found]})
 
     return work
@@ -92,7 +92,8 @@ def near_duplicate_vectors(
     label and vectors that are null, zero, not finite or of another than the
     usual length link with nothing.  Other columns are left out.
 
-    Equal vectors are compared once and counted as often as they occur.  The
+    Equal vectors are compared once and counted as often as they occur.  Rows
+    are judged by their own vector, also where ids repeat or are null.  The
     principal axes come from at most ``sample_rows`` vectors; they decide how
     early pairs are dropped, not which pairs are found.
     """
@@ -101,7 +102,8 @@ def near_duplicate_vectors(
     rows = df.select(F.col(vec_id).alias("vec_id"), F.col(vector).alias("vector"), F.col(label).alias("label"))
     dims = usual_dims(rows, "vector")
     usable = rows.where(F.col("label").isNotNull() & is_usable("vector", dims))
-    distinct = stage(usable.groupBy("label", "vector").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies")))
+    merged = usable.groupBy("label", "vector").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
+    distinct = stage(merged.withColumn("node", F.monotonically_increasing_id()))
     axes = principal_axes(bounded_sample(distinct, "vector", dims, sample_rows))
 
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x.cast("double") * x))
@@ -124,18 +126,19 @@ def near_duplicate_vectors(
     last = F.size(F.filter(cuts, lambda c: c <= F.col("lead") + reach))
     meeting = placed.select("*", tile.alias("own"), F.explode(F.sequence(tile, last)).alias("visited")).select(
         F.xxhash64("visited", "label").alias("tile"), (F.col("visited") > F.col("own")).alias("probe"),
-        F.xxhash64("label").alias("label_key"), "first_id", "copies", "vector",
+        F.xxhash64("label").alias("label_key"), "node", "copies", "vector",
     )
     found = stage(match_groups(meeting, "tile", "a bigint, b bigint, links bigint", _compare, axes, threshold))
 
-    links = found.groupBy(F.col("a").alias("first_id")).agg(F.sum("links").alias("links"))
-    groups = connected_components(found).withColumnRenamed("node", "first_id")
-    known = distinct.join(links, "first_id", "left").join(groups, "first_id", "left").select(
-        "label", "vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-        F.coalesce("component", "first_id").alias("component_id"),
+    links = found.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
+    known = distinct.join(links, "node", "left").join(connected_components(found), "node", "left").select(
+        "label", "vector", "first_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+        F.coalesce("component", "node").alias("component"),
     )
-    return rows.join(known, ["label", "vector"], "left").select(
-        "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"),
-        F.coalesce("component_id", "vec_id").alias("component_id"),
-        F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True)).alias("kept"),
+    smallest = known.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    named = known.join(smallest, "component").select("label", "vector", "n_links", "component_id")
+    component_id = F.coalesce("component_id", "vec_id")
+    return rows.join(named, ["label", "vector"], "left").select(
+        "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), component_id.alias("component_id"),
+        F.col("vec_id").eqNullSafe(component_id).alias("kept"),
     )

@@ -56,6 +56,17 @@ def test_links_and_groups_of_near_vectors(vectors, rows, tile_rows):
     assert all(r.kept == (i == component[i]) for i, r in found.items())
 
 
+def test_vectors_with_repeated_and_missing_ids_are_judged_by_themselves(spark):
+    a, b, c = [1.0, 0.0], [0.0, 1.0], [-1.0, 0.001]
+    rows = [(1, a), (1, b), (4, b), (2, a), (None, c), (None, [-1.0, 0.0]), (9, c)]
+    table = spark.createDataFrame([(i, v, 0) for i, v in rows], "vec_id long, embedding array<float>, label int")
+    found = sorted(map(tuple, near_duplicate_vectors(table).collect()), key=str)
+    assert found == sorted([
+        (1, 1, 1, True), (1, 1, 1, True), (4, 1, 1, False), (2, 1, 1, False),
+        (None, 2, 9, False), (None, 2, 9, False), (9, 2, 9, True),
+    ], key=str)
+
+
 @pytest.mark.parametrize("bin_rows", [5, 10_000])
 def test_neighbours_with_full_recall_are_the_true_ones(vectors, rows, bin_rows):
     good = _usable(rows)
