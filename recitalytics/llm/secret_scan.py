@@ -26,8 +26,8 @@ ASSIGN = re.compile(
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
 
-#: Strings that the randomness tests look at.
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+#: Strings that the randomness tests look at; "=" only ends them, so that a name and its value are judged apart.
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 
 #: Encodings by their digits, the narrowest first.
 ENCODINGS = {

@@ -161,6 +161,14 @@ def test_random_strings_are_found_and_ordinary_ones_left_alone():
         assert find_secrets(f"see {plain} there") == []
 
 
+def test_random_values_of_any_name_are_found():
+    """The keys are invented."""
+    for name in ("AWS_SECRET_ACCESS_KEY", "GITHUB_PAT", "sig"):
+        for key in ("q7ZtR2vLx9KdPm4WcYb8HsNf3JgTa6Ue", "wT9/kRz2+LbQ8xVnE5cYp7GdJm3HsAf6UoXi4Nq1Bg=="):
+            text = f"export {name}={key} # end"
+            assert [(text[s:e], k) for s, e, k in find_secrets(text)] == [(key, "random")]
+
+
 def test_secrets_leave_the_texts(docs, texts):
     spans = {r.doc_id: r.spans for r in docs.select("doc_id", secret_spans(docs).alias("spans")).collect()}
     assert {i: [(s.start, s.end, s.kind) for s in found] for i, found in spans.items()} == {
