@@ -23,9 +23,12 @@ TOXIC = 0.7
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in no language: null texts and texts without a letter."""
+    """Drop documents in no language: null texts and texts without a letter.
+
+    Texts with letters stay also where no language could be learned.
+    """
     found = language_of(docs, learn_languages(docs, ~held_out()))
-    return docs.withColumn("_found", found).where("_found.language <> 'und'").select(docs.columns)
+    return docs.withColumn("_found", found).where("_found.lettered").select(docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -126,27 +126,30 @@ def learn_languages(
 
 def _identify(profiles: Profiles, at_once: int):
     def work(texts: pa.Array) -> pa.Array:
-        names, scores = [], []
+        names, scores, letters = [], [], []
         for some in _slices(texts, at_once):
             plain = [t or "" for t in some.to_pylist()]
             vectors = text_vectors(plain)
             if profiles.languages:
                 best, cosine = profiles.closest(vectors)
-            lettered = vectors.any(1) & bool(profiles.languages)
-            names += [profiles.languages[best[i]] if ok else "und" for i, ok in enumerate(lettered)]
-            scores += [float(cosine[i]) if ok else 0.0 for i, ok in enumerate(lettered)]
+            lettered = vectors.any(1)
+            letters += lettered.tolist()
+            named = lettered & bool(profiles.languages)
+            names += [profiles.languages[best[i]] if ok else "und" for i, ok in enumerate(named)]
+            scores += [float(cosine[i]) if ok else 0.0 for i, ok in enumerate(named)]
         return pa.StructArray.from_arrays(
-            [pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["language", "score"]
+            [pa.array(names, pa.string()), pa.array(scores, pa.float64()), pa.array(letters, pa.bool_())],
+            ["language", "score", "lettered"],
         )
 
     return work
 
 
 def language_of(docs: DataFrame, profiles: Profiles, text: str = "text") -> Column:
-    """Struct of ``language`` and ``score`` (cosine, from 0 to 1) of whole texts.
+    """Struct of ``language``, ``score`` (cosine, from 0 to 1) and ``lettered`` of whole texts.
 
-    A null text or one without a letter is ``und`` with score 0.
+    A null text or one without a letter is not ``lettered``.  Such a text is
+    ``und`` with score 0, and so is every text if ``profiles`` has no language.
     """
-    return text_column(
-        docs.sparkSession, F.col(text), "struct<language: string, score: double>", _identify, profiles, 128
-    )
+    returns = "struct<language: string, score: double, lettered: boolean>"
+    return text_column(docs.sparkSession, F.col(text), returns, _identify, profiles, 128)

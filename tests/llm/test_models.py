@@ -68,6 +68,13 @@ def test_language(labelled):
     assert labelled.select(untaught.alias("found")).where("found.language <> 'und'").count() == 0
 
 
+def test_texts_stay_where_no_language_can_be_learned(spark, labelled, scratch_dir):
+    docs = labelled.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.keep_known_languages(spark, docs, scratch_dir)
+    gone = {r.text for r in docs.join(kept, "doc_id", "left_anti").collect()}
+    assert gone == {t for t in ODD_TEXTS if not any(c.isalpha() for c in t or "")}
+
+
 def test_pipeline_stages_keep_clean_documents(spark, labelled, scratch_dir):
     docs = labelled.select("doc_id", "text", "lang", F.lit("web").alias("source"), F.length("text").cast("long").alias("n_chars"))
     docs.write.parquet(f"{scratch_dir}/documents.parquet")
