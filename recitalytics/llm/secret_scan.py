@@ -1,11 +1,13 @@
 """Finding secrets in texts: known forms, and strings that look random.
 
 Known forms are assignments to password-like names, cloud access keys and long
-hexadecimal strings.  Other strings are judged by a battery of randomness
-tests over the alphabet of their inferred encoding: a chi-squared test of
-uniform use, a runs test and a serial-correlation test.  A string that passes
-them counts as a secret if ordinary writing would hardly produce it, with the
-false-discovery rate controlled over all strings of the document.
+hexadecimal strings.  Other strings are judged over the alphabet of their
+inferred encoding.  A string counts as a secret if ordinary writing would hardly
+produce its pairs of letters and digits, with the false-discovery rate
+controlled over all tested strings of the document, and if no test of a battery
+rejects random digits: a chi-squared test of uniform use, a runs test and a
+serial-correlation test.  The battery alone would not do: on short strings it
+passes about half of ordinary names.
 """
 
 from __future__ import annotations
@@ -34,6 +36,8 @@ ENCODINGS = {
     "decimal": "0123456789",
     "hex": "0123456789abcdef",
     "HEX": "0123456789ABCDEF",
+    "letters": "abcdefghijklmnopqrstuvwxyz",
+    "LETTERS": "ABCDEFGHIJKLMNOPQRSTUVWXYZ",
     "base32": "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
     "base36": "0123456789abcdefghijklmnopqrstuvwxyz",
     "BASE36": "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ",
@@ -42,25 +46,43 @@ ENCODINGS = {
     "base64url": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_",
 }
 
-#: Share of each letter in ordinary English text, in percent.
-LETTER_PERCENT = dict(zip("abcdefghijklmnopqrstuvwxyz", (
-    8.2, 1.5, 2.8, 4.3, 12.7, 2.2, 2.0, 6.1, 7.0, 0.15, 0.77, 4.0, 2.4,
-    6.7, 7.5, 1.9, 0.095, 6.0, 6.3, 9.1, 2.8, 0.98, 2.4, 0.15, 2.0, 0.074)))
-
-#: Assumed shares of other signs in the names, paths and numbers of ordinary writing, and of a capital among letters.
-DIGIT_SHARE, SIGN_SHARE, CAPITAL_SHARE = 0.01, 0.02, 0.05
-
-
-def _ordinary_share(sign: str) -> float:
-    if sign.isdigit():
-        return DIGIT_SHARE
-    letter = LETTER_PERCENT.get(sign.lower())
-    if letter is None:
-        return SIGN_SHARE
-    return max(letter, 0.5) / 100 * (CAPITAL_SHARE if sign.isupper() else 1)
-
-
-ORDINARY = {c: math.log(_ordinary_share(c)) for c in map(chr, range(33, 127))}
+#: How rare each letter is after a, b, ... z and at the start of a word, in half bits written as base-36 digits.
+#: Counted over words of English, German, French and Spanish, each with the same weight.
+LETTER_PAIRS = """
+    h988ieaeaec695hbf6879cfgcf 6ghj4hgg6aj5ei7ip7cc8mgmbi 6mbi7lj47oabkm5hnag7aonqio 6ije2jgh6hkefg6hpcch9ihlgl
+    bd8aeccd9hf8a5gcg569begbff 6ljf68gl3knajf5fo9ba9okkfi 7dig3kdc6lfae78eo7ab6mglhj 5iki3jlh5mj8eb8kn9e79lgqil
+    ab797b9ijie8a57cd977jbjfjd 4eie3kjg7hgjhg5dkgej7hhkhk 4ggf4ica7lgcgb6dnaa88hdnff 5fhb4fdk5ki7gg7flib99gjhdk
+    47ih4jil6ojf8f77oidfajimjm 7g966b6h8hdeha6hii85aciofe fbaahbchcid974e9i5897dcihi 4fbf6egc9qg8jj5am6c87jjlhq
+    cljkhljldlljkjhjiijg0kdljl 6db94fbg7leeab7gia98aeende 8h8g5hfa6qdefg89hh859gepci 6keh4gj85midhi7fr7ab9lglcd
+    9aac6bcj9ge985h9l677kdiegh 4jij3jkn6nnhhg5hocfjellkjo 4iig4kh85ljeia7inackanhjgl 9e9f7dif4kggdjd5kgf4ejgdbf
+    5dfg8jej9hfb7976lc689hfjgi 4geh3jgc7khegh9jfhh95jbkhf 8a8789bc9gc898a8f969abcgfe
+""".split()
+
+#: Assumed shares of small letters, capitals, digits and signs after one of each, in the names, paths and numbers of
+#: ordinary writing.  A string starts as after a sign.
+MOVES = ((0.94, 0.02, 0.01, 0.03), (0.28, 0.65, 0.02, 0.05), (0.06, 0.04, 0.75, 0.15), (0.55, 0.25, 0.15, 0.05))
+
+
+def _kind(sign: str) -> int:
+    return 0 if sign.islower() else 1 if sign.isupper() else 2 if sign.isdigit() else 3
+
+
+def _ordinary_pairs() -> dict[str, float]:
+    """Logarithm of the chance of each pair's second sign after its first in ordinary writing."""
+    shares = np.array([[2 ** (-int(rare, 36) / 2) for rare in row] for row in LETTER_PAIRS])
+    shares /= shares.sum(1, keepdims=True)
+    signs = sorted(set("".join(ENCODINGS.values())))
+    pairs = {}
+    for first in signs:
+        for second in signs:
+            a, b = _kind(first), _kind(second)
+            if b < 2:
+                goes_on = a < 2 and (a, b) != (0, 1)  # a capital after a small letter starts a word
+                share = shares[ord(first.lower()) - 97 if goes_on else 26, ord(second.lower()) - 97]
+            else:
+                share = 1 / 10 if b == 2 else 1 / 4
+            pairs[first + second] = math.log(MOVES[a][b] * share)
+    return pairs
 
 
 def infer_encoding(string: str) -> str | None:
@@ -69,6 +91,9 @@ def infer_encoding(string: str) -> str | None:
     return next((name for name, digits in ENCODINGS.items() if used <= set(digits)), None)
 
 
+ORDINARY = _ordinary_pairs()
+
+
 def _two_sided(z: float) -> float:
     return math.erfc(abs(z) / math.sqrt(2))
 
@@ -100,27 +125,24 @@ def ordinary_chance(string: str, digits: str) -> float:
     Markov's inequality bounds that chance; it falls with the string's length.
     """
     body = string.rstrip("=")
-    gain = -len(body) * math.log(len(digits)) - sum(ORDINARY[c] for c in body)
+    gain = -len(body) * math.log(len(digits)) - sum(ORDINARY[a + b] for a, b in zip("-" + body, body))
     return math.exp(-max(gain, 0.0))
 
 
 def random_spans(text: str, false_discoveries: float = 0.001) -> list[tuple[int, int]]:
     """Strings of a text that are taken for random keys.
 
-    Benjamini and Hochberg's rule over the text's candidates keeps the expected
-    share of ordinary strings among the findings below ``false_discoveries``.
-    Plain numbers are no candidates.
+    Benjamini and Hochberg's rule over the strings that were tested keeps the
+    expected share of ordinary ones among the findings below
+    ``false_discoveries``.  Plain numbers and strings of no encoding are not tested.
     """
     judged = []
     for found in CANDIDATE.finditer(text):
-        string = found[0]
-        encoding = infer_encoding(string)
-        if encoding in (None, "decimal") or string.isalpha() and (string.islower() or string[1:].islower()):
-            judged.append((1.0, found.span()))
-            continue
-        digits = ENCODINGS[encoding]
-        chance = ordinary_chance(string, digits)
-        judged.append((chance if chance < false_discoveries and looks_random(string, digits) else 1.0, found.span()))
+        encoding = infer_encoding(found[0])
+        if encoding not in (None, "decimal"):
+            digits = ENCODINGS[encoding]
+            chance = ordinary_chance(found[0], digits)
+            judged.append((chance if chance < false_discoveries and looks_random(found[0], digits) else 1.0, found.span()))
     judged.sort()
     passing = [i for i, (chance, _) in enumerate(judged, 1) if chance <= false_discoveries * i / len(judged)]
     return sorted(span for _, span in judged[: max(passing, default=0)])

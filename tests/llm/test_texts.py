@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 import re
+import string
 import zlib
 from array import array
 
@@ -169,6 +171,18 @@ def test_random_values_of_any_name_are_found():
             assert [(text[s:e], k) for s, e, k in find_secrets(text)] == [(key, "random")]
 
 
+def test_most_random_keys_are_found_whatever_their_alphabet_and_company():
+    """The keys are drawn at random for the test."""
+    draw = random.Random(1)
+    plain = " ".join(["internationalisation", "verantwortungsbewusstsein", "4111111111111111", "MAX_BYTES_PER_SECOND"] * 50)
+    small, digits = string.ascii_lowercase, string.digits
+    for signs in (small, small + digits, string.ascii_letters + digits):
+        for company in ("", plain):
+            keys = ["".join(draw.choices(signs, k=24)) for _ in range(50)]
+            found = [[t[s:e] for s, e, _ in find_secrets(t)] for t in (f"{company} {key}" for key in keys)]
+            assert sum(f == [key] for f, key in zip(found, keys)) >= 48
+
+
 def test_secrets_leave_the_texts(docs, texts):
     spans = {r.doc_id: r.spans for r in docs.select("doc_id", secret_spans(docs).alias("spans")).collect()}
     assert {i: [(s.start, s.end, s.kind) for s in found] for i, found in spans.items()} == {
