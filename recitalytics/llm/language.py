@@ -104,17 +104,19 @@ def learn_languages(
 ) -> Profiles:
     """Prototypes from texts with a language, where ``may_learn`` holds.
 
-    About ``texts_per_language`` texts of each language are used, picked by a
-    hash of the text; null texts and languages teach nothing.
+    About ``texts_per_language`` distinct texts of each language are used, picked
+    by a hash of the text, each once however many copies there are; null texts
+    and languages teach nothing.
     """
     known = docs.where(may_learn & F.col(lang).isNotNull() & F.col(text).isNotNull())
     known = known.select(F.col(text).alias("text"), F.col(lang).cast("string").alias("lang"))
-    sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    distinct = known.groupBy("lang").agg(F.countDistinct(F.xxhash64("text")).alias("texts"))
+    sizes = {r["lang"]: r["texts"] for r in distinct.collect()}
     if not sizes:
         return Profiles([], np.zeros(DIMENSIONS), np.zeros((0, DIMENSIONS)))
     share = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, texts_per_language / n))])
     draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
-    sample = known.where(draw < share[F.col("lang")]).repartition(8)
+    sample = known.where(draw < share[F.col("lang")]).distinct().repartition(8)
     parts = map_tables(sample, "lang string, bundle array<double>", _bundle, 64).collect()
     languages = sorted({r["lang"] for r in parts})
     bundles = np.array([np.sum([r["bundle"] for r in parts if r["lang"] == x], axis=0) for x in languages])

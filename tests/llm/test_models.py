@@ -68,6 +68,17 @@ def test_language(labelled):
     assert labelled.select(untaught.alias("found")).where("found.language <> 'und'").count() == 0
 
 
+def test_languages_of_few_texts_with_many_copies_are_learned(spark):
+    """However the texts' hashes fall, a language keeps its prototype and copies have no weight."""
+    rows = [(words(i, 60, NORTH if i % 2 else SOUTH), f"{'north' if i % 2 else 'south'} {i}") for i in range(12)]
+    once = spark.createDataFrame(rows, "text string, lang string")
+    copies = once.crossJoin(spark.range(200).select()).unionByName(once.withColumn("text", F.concat("text", F.lit(" ta"))))
+    learned = learn_languages(copies, F.lit(True), texts_per_language=20)
+    assert learned.languages == sorted(lang for _, lang in rows)
+    alike = learn_languages(copies.distinct(), F.lit(True), texts_per_language=20)
+    assert abs(learned.prototypes - alike.prototypes).max() < 1e-6
+
+
 def test_texts_stay_where_no_language_can_be_learned(spark, labelled, scratch_dir):
     docs = labelled.withColumn("lang", F.lit(None).cast("string"))
     kept = corpus_pipeline.keep_known_languages(spark, docs, scratch_dir)
