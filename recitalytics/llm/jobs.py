@@ -12,11 +12,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recitalytics.llm.bpe import encode_and_decode
+from recitalytics.llm.filter_audit import document_failures, filter_interactions
 from recitalytics.llm.language import language_of, learn_languages
 from recitalytics.llm.near_vectors import near_duplicate_vectors
 from recitalytics.llm.neighbours import nearest_neighbours
 from recitalytics.llm.packing import pack_documents
 from recitalytics.llm.quality import quality_score, train_quality
+from recitalytics.llm.resampling import importance_ranks
 from recitalytics.llm.secret_scan import secret_spans
 from recitalytics.llm.sharding import shuffle_into_shards
 from recitalytics.llm.simhash import near_duplicate_groups
@@ -118,3 +120,14 @@ def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
     return docs.select("doc_id", held_out().alias("held_out"), found.alias("found")).select(
         "doc_id", "held_out", F.col("found.language").alias("lang_pred"), "found.score"
     )
+
+
+def resample_toward_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of the documents, drawn by how much their words are like those of the benchmark texts."""
+    return importance_ranks(read(spark, folder, "documents"), read(spark, folder, "benchmark"), percent=25)
+
+
+def audit_filters(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five quality filters removes from each source, in every order of the filters."""
+    failures = document_failures(read(spark, folder, "documents"), read(spark, folder, "labels"))
+    return filter_interactions(failures)
