@@ -14,7 +14,7 @@ from recitalytics.jobs.common import (
 )
 from recitalytics.jobs.history import daily_cte
 from recitalytics.jobs.quality import QUARANTINE_RAW_ROWS_SQL
-from recitalytics.operators import history
+from recitalytics.operators import alerts, history
 from recitalytics.operators.cleanse import cleanse
 from recitalytics.operators.rollups import daily_drift, daily_rollup
 from recitalytics.sources.tables import read_raw_log, read_run_requests
@@ -83,3 +83,30 @@ def quarantine_by_load(spark: SparkSession, data_dir: str) -> DataFrame:
 QUARANTINE_BY_LOAD_SQL = (
     "with q as (" + QUARANTINE_RAW_ROWS_SQL + ")\nselect load_id, reason, count(*) as \"rows\" from q group by 1, 2"
 )
+
+
+def load_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, missing values and re-sent rows of each daily load, with an alert where they are unusual."""
+    return alerts.load_alerts(read_raw_log(spark, data_dir))
+
+
+LOAD_ALERTS_SQL = """
+with first_loads as (select id, min(load_id) as first_load from recitation_log where id is not null group by id),
+per_load as (
+    select load_id, count(*) as "rows", count(*) filter (where id is null) as no_id,
+           count(*) filter (where recitation_timestamp is null) as no_timestamp,
+           count(*) filter (where user_id is null) as no_user, count(*) filter (where mantra_name is null) as no_mantra,
+           count(*) filter (where load_id > first_load) as resent
+    from recitation_log left join first_loads using (id) group by load_id
+),
+measures as (unpivot per_load on "rows", no_id, no_timestamp, no_user, no_mantra, resent into name measure value value),
+compared as (
+    select *, count(*) over w = 14 as known, cast(sum(value) over w as double) as total,
+           cast(14 * sum(value * value) over w - (sum(value) over w) * (sum(value) over w) as double) as spread
+    from measures window w as (partition by measure order by load_id rows between 14 preceding and 1 preceding)
+)
+select load_id, measure, value, case when known then total / 14 end as usual,
+       case when known then sqrt(spread) / 14 end as deviation,
+       coalesce(known and (14 * value - total) * (14 * value - total) > 9 * spread, false) as alert
+from compared
+"""

@@ -1,4 +1,4 @@
-"""Jobs that write tables: repair of late days, replay of requested runs, upserts and landing.
+"""Jobs that write tables: full builds, repair of late days, replay of requested runs, upserts and landing.
 
 Each job works in a fresh folder under the session's shared checkpoint
 folder, reads the given source tables as they are, and returns what it
@@ -10,13 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recitalytics.jobs.common import data_span, shared_work_dir
+from recitalytics.jobs.common import LAST_LANDING_SQL, data_span, shared_work_dir
+from recitalytics.jobs.history import daily_cte
 from recitalytics.operators.cleanse import cleanse
+from recitalytics.operators import approx, names
 from recitalytics.operators.exports import exports_as_raw
 from recitalytics.operators.rollups import daily_rollup
-from recitalytics.plans import pipeline, replay, upsert
+from recitalytics.plans import active_users, marts, pipeline, replay, upsert
 from recitalytics.plans.builds import Warehouse
-from recitalytics.schemas import RAW_LOG_LANDED
+from recitalytics.schemas import DAILY, RAW_LOG_LANDED
 from recitalytics.sources.tables import (
     create_table,
     read_export,
@@ -75,3 +77,73 @@ def validate_on_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     start, end, now = data_span(raw)
     cleansed = cleanse(raw, start, end)
     return pipeline.validate_sample(spark, cleansed, daily_rollup(cleansed, now))
+
+
+def build_marts_latest_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build all tables from the whole log, each session once in its latest usable version; return the daily one."""
+    raw = read_raw_log(spark, data_dir)
+    return marts.build_marts(spark, raw, Warehouse(shared_work_dir(spark, "latest-marts")), data_span(raw)[2])
+
+
+BUILD_MARTS_LATEST_SESSIONS_SQL = (
+    """
+with usable as (
+    select *, row_number() over (
+        partition by id order by updated_at desc nulls last, extracted_at desc, load_id desc,
+            user_id desc, mantra_name desc, "count" desc nulls last, duration_minutes desc nulls last, recitation_timestamp desc
+    ) as place
+    from recitation_log
+    where id is not null and recitation_timestamp is not null and user_id is not null and mantra_name is not null
+      and ("count" is null or try_cast(trim("count") as decimal(38, 18)) is not null)
+),
+latest as (select * from usable where place = 1),"""
+    + daily_cte("daily", "latest", "date '0001-01-01'", "date '9999-12-31'", LAST_LANDING_SQL)
+    + "\nselect * from daily"
+)
+
+
+def conform_mantra_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a table of mantra names, and the daily table of all days with each mantra under one name."""
+    raw = read_raw_log(spark, data_dir)
+    folder = shared_work_dir(spark, "conformed-names")
+    names.mantra_names(raw).write.parquet(f"{folder}/mantra_names")
+    known = spark.read.parquet(f"{folder}/mantra_names")
+    write_table(names.conformed_daily_rollup(cleanse(raw), known, data_span(raw)[2]), f"{folder}/daily", DAILY)
+    return read_table(spark, f"{folder}/daily", DAILY)
+
+
+CONFORM_MANTRA_NAMES_SQL = (
+    r"""
+with spellings as (
+    select mantra_name, count(*) as n,
+           regexp_replace(regexp_replace(lower(nfc_normalize(mantra_name)), '^\s+|\s+$', '', 'g'), '\s+', ' ', 'g') as folded
+    from recitation_log where mantra_name is not null group by mantra_name
+),
+tops as (select folded, arg_min(mantra_name, (-n, mantra_name)) as top from spellings group by folded),
+named as (
+    select log.* replace (top as mantra_name)
+    from recitation_log log left join spellings using (mantra_name) left join tops using (folded)
+),"""
+    + daily_cte("daily", "named", "date '0001-01-01'", "date '9999-12-31'", LAST_LANDING_SQL)
+    + "\nselect * from daily"
+)
+
+
+def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a summary of each day's users and estimate from these the users active in the last 7 and 28 days."""
+    folder = shared_work_dir(spark, "active-users")
+    return approx.rolling_active_users(active_users.add_users(spark, folder, read_raw_log(spark, data_dir)))
+
+
+ROLLING_ACTIVE_USERS_SQL = """
+with active as (
+    select distinct cast(recitation_timestamp as date) as event_date, user_id from recitation_log
+    where id is not null and user_id is not null and recitation_timestamp is not null
+),
+days as (select distinct event_date from active)
+select d.event_date,
+       cast(count(distinct user_id) filter (where a.event_date > d.event_date - 7) as double) as users_7_days,
+       cast(count(distinct user_id) as double) as users_28_days
+from days d join active a on a.event_date between d.event_date - 27 and d.event_date
+group by d.event_date
+"""

@@ -123,22 +123,21 @@ def late_rows_after_build(raw: DataFrame, requests: DataFrame) -> DataFrame:
 def latest_version_per_id(raw: DataFrame) -> DataFrame:
     """One row per id: the latest edit (greatest ``updated_at``, NULL lowest; then landing time, load).
 
-    The pick is a ``max`` over a struct that leads with the ordering
-    columns, an aggregate that combines on the map side, so an id with many
-    copies costs no more than one with few.  ``versions`` counts the rows the id had.
+    ``versions`` counts the rows the id had.  Rows are counted on the ``id``
+    column alone.  Most ids have one row, which passes straight through; only
+    repeated ids compete, by a ``max`` over a struct that leads with the ordering
+    columns.  It combines on the map side, so an id with many copies costs no more than others.
     """
-    ordered = F.struct(
-        F.col("updated_at").alias("o1"),
-        F.col("extracted_at").alias("o2"),
-        F.col("load_id").alias("o3"),
-        *[F.col(c).alias(c) for c in RAW_COLUMNS],
-    )
+    rows = raw.where(F.col("id").isNotNull())
+    repeated = rows.groupBy("id").agg(F.count(F.lit(1)).alias("versions")).where("versions > 1")
+    once = rows.join(repeated, "id", "left_anti").select(*RAW_COLUMNS, F.lit(1).cast("bigint").alias("versions"))
+    order = [F.col(c).alias(f"by_{c}") for c in ("updated_at", "extracted_at", "load_id")]
     best = (
-        raw.where(F.col("id").isNotNull())
+        rows.join(repeated, "id")
         .groupBy("id")
-        .agg(F.max(ordered).alias("best"), F.count(F.lit(1)).alias("versions"))
+        .agg(F.max(F.struct(*order, *RAW_COLUMNS)).alias("best"), F.first("versions").alias("versions"))
     )
-    return best.select(*[F.col(f"best.{c}").alias(c) for c in RAW_COLUMNS], "versions")
+    return once.unionByName(best.select(*[F.col(f"best.{c}").alias(c) for c in RAW_COLUMNS], "versions"))
 
 
 def resend_conflicts(raw: DataFrame) -> DataFrame:

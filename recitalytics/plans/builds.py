@@ -37,6 +37,14 @@ class Warehouse:
     def path(self, spec: TableSpec) -> str:
         return spec.path(self.root)
 
+    @property
+    def quarantine(self) -> str:
+        return f"{self.root.rstrip('/')}/quarantine/raw_rows"
+
+    @property
+    def journal(self) -> str:
+        return f"{self.root.rstrip('/')}/journal"
+
 
 def as_date(value) -> dt.date:
     if isinstance(value, dt.datetime):

@@ -24,7 +24,5 @@ def nightly_run(
     if isinstance(now, str):
         now = dt.datetime.fromisoformat(now)
     day = as_date(day) if day else (now - dt.timedelta(days=1)).date()
-    passing = quarantine_and_pass(
-        spark, raw, f"{warehouse.root.rstrip('/')}/quarantine/raw_rows", day, day
-    )
+    passing = quarantine_and_pass(spark, raw, warehouse.quarantine, {day})
     return full_run(spark, raw, warehouse, day, day, now, build_from=passing)

@@ -41,7 +41,7 @@ def run_transformations(
     fresh = freshness_row if freshness_row is not None else quality.freshness(raw, now).first()
     log.info("raw freshness: %s (%s rows)", fresh["status"], fresh["record_count"])
     if fresh["status"] == "empty":
-        result = [("skipped", "raw table is empty")]
+        result = [("skipped", "empty raw table")]
     else:
         build_daily_window(spark, raw, warehouse, start, end, now)
         rebuild_lifetime_summary(spark, warehouse, now)
@@ -65,6 +65,17 @@ def validate_all(spark: SparkSession, warehouse: Warehouse, raise_on_failure: bo
     )
 
 
+def validate_window(
+    spark: SparkSession, raw: DataFrame, start, end, now, raise_on_failure: bool = True
+) -> DataFrame:
+    """Validate what the cleansed and daily tables of a window would hold, without building them.
+
+    No audit stops it, so every check of a window with bad rows is reported before it raises.
+    """
+    cleansed = stage(cleanse(raw, start, end))
+    return validate_tables(spark, cleansed, daily_rollup(cleansed, now), raise_on_failure)
+
+
 def full_run(
     spark: SparkSession, raw: DataFrame, warehouse: Warehouse, start, end, now,
     build_from: DataFrame | None = None,

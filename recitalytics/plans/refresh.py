@@ -10,6 +10,9 @@ the same table) but not atomic across days.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +20,36 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from recitalytics.schemas import DAY_PARTITION
 from recitalytics.sources.locations import fresh_folder
-from recitalytics.sources.tables import path_exists
+from recitalytics.sources.tables import path_exists, remove_own_folder
+
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+_staged_here: ContextVar[list[str] | None] = ContextVar("staged_here", default=None)
+
+
+@contextmanager
+def temporary_stages(spark: SparkSession) -> Iterator[None]:
+    """Remove at the end what was staged inside.
+
+    For runs whose results are read from the stored tables: no frame made
+    inside may be used afterwards.
+    """
+    folders: list[str] = []
+    token = _staged_here.set(folders)
+    try:
+        yield
+    finally:
+        _staged_here.reset(token)
+        for folder in folders:
+            remove_own_folder(spark, folder)
+
+
+def _stage_folder(spark: SparkSession) -> str:
+    path = fresh_folder(spark, "stage")
+    folders = _staged_here.get()
+    if folders is not None:
+        folders.append(path)
+    return path
 
 
 def stage(df: DataFrame) -> DataFrame:
@@ -29,7 +61,7 @@ def stage(df: DataFrame) -> DataFrame:
     only those four.
     """
     spark = df.sparkSession
-    path = fresh_folder(spark, "stage")
+    path = _stage_folder(spark)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
@@ -42,7 +74,7 @@ def stage_with_metrics(df: DataFrame, metrics: dict[str, Column]) -> tuple[DataF
     reach the driver, so each must be bounded (counts, or a set of days).
     """
     spark = df.sparkSession
-    path = fresh_folder(spark, "stage")
+    path = _stage_folder(spark)
     observation = Observation(f"stage-{path.rsplit('-', 1)[-1]}")
     df.observe(observation, *[c.alias(k) for k, c in metrics.items()]).write.parquet(path)
     return spark.read.schema(df.schema).parquet(path), dict(observation.get)
@@ -129,6 +161,48 @@ def replace_days(
         )
 
 
+def partition_folder(column: str, value) -> str:
+    return f"{column}={NULL_PARTITION if value is None else value}"
+
+
+def replace_partitions(spark: SparkSession, rows: DataFrame, path: str, column: str, folders: set[str]) -> None:
+    """Replace the partitions ``folders`` (``column=value``) of the table at ``path`` with ``rows``.
+
+    ``rows`` hold only rows of these partitions and must not be read from them.
+    A partition without new rows is emptied.
+    """
+    folder = F.concat(F.lit(f"{column}="), F.coalesce(F.col(column).cast("string"), F.lit(NULL_PARTITION)))
+    filled = {r[0] for r in rows.select(folder).distinct().collect()}
+    if filled:
+        (
+            rows.hint("rebalance", column)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(column)
+            .parquet(path)
+        )
+    empty = spark.createDataFrame([], rows.drop(column).schema)
+    for name in sorted(folders - filled):
+        if path_exists(spark, f"{path}/{name}"):
+            empty.write.mode("overwrite").parquet(f"{path}/{name}")
+
+
+def on_days(days: set[dt.date | None]) -> Column:
+    """Raw rows of the given days; ``None`` stands for rows without a time.
+
+    The range around the days reaches the scan as a pushed filter.
+    """
+    time = F.col("recitation_timestamp")
+    dated = sorted(d for d in days if d is not None)
+    found = F.lit(False)
+    if dated:
+        inside = (time >= F.lit(dated[0]).cast("timestamp_ntz")) & (
+            time < F.lit(dated[-1] + dt.timedelta(days=1)).cast("timestamp_ntz")
+        )
+        found = inside & F.to_date(time).isin(dated)
+    return found | time.isNull() if None in days else found
+
+
 def days_between(start: dt.date, end: dt.date) -> list[dt.date]:
     if start > end:
         return []

@@ -52,26 +52,39 @@ def read_latest(spark: SparkSession, path: str) -> DataFrame:
 
 def _latest_with_loads(rows: DataFrame) -> DataFrame:
     """Latest version of each id, with the number of its rows by load."""
-    per_load = rows.groupBy("id", F.coalesce("load_id", F.lit(-1)).alias("n")).agg(F.count(F.lit(1)).alias("rows"))
+    latest = latest_version_per_id(rows)
+    again = latest.where("versions > 1").select("id")
+    load = F.coalesce("load_id", F.lit(-1).cast("bigint"))
+    per_load = rows.join(again, "id", "left_semi").groupBy("id", load.alias("n")).agg(F.count(F.lit(1)).alias("rows"))
     by_load = per_load.groupBy("id").agg(F.map_from_entries(F.collect_list(F.struct("n", "rows"))).alias("rows_by_load"))
-    return latest_version_per_id(rows).drop("versions").join(by_load, "id").select(*_MERGED_SCHEMA.fieldNames())
+    return latest.join(by_load, "id", "left").select(
+        *RAW_COLUMNS, F.coalesce("rows_by_load", F.create_map(load, F.lit(1).cast("bigint"))).alias("rows_by_load")
+    )
 
 
 def _merged(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The later of the stored and the incoming version of each id, and the row counts of both."""
-
-    def version(side: str):
-        order = [F.col(f"{side}.{c}").alias(f"by_{c}") for c in ("updated_at", "extracted_at", "load_id")]
-        return F.struct(*order, *[F.col(f"{side}.{c}") for c in RAW_COLUMNS])
+    """The latest of the stored and incoming versions of each id, and the row counts of all.
 
-    both = stored.alias("old").join(incoming.alias("new"), F.col("old.id") == F.col("new.id"), "full")
-    none = F.create_map().cast("map<bigint,bigint>")
-    loads = F.map_zip_with(
-        F.coalesce("old.rows_by_load", none), F.coalesce("new.rows_by_load", none), lambda _, old, new: F.coalesce(new, old)
+    After a merge that stopped halfway an id may be stored on its new and its
+    old day; both take part, so one row is left.
+    """
+    order = [F.col(c).alias(f"by_{c}") for c in ("updated_at", "extracted_at", "load_id")]
+    loads = F.flatten(F.collect_list(F.transform(F.map_entries("rows_by_load"), lambda e: F.struct(e["key"], "new", e["value"]))))
+    columns = _MERGED_SCHEMA.fieldNames()
+    all_rows = stored.select(*columns, F.lit(0).alias("new")).unionByName(incoming.select(*columns, F.lit(1).alias("new")))
+    repeated = all_rows.groupBy("id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("id")
+    once = all_rows.join(repeated, "id", "left_anti").select(*columns)
+    best = (
+        all_rows.join(repeated, "id", "left_semi")
+        .groupBy("id")
+        .agg(F.max(F.struct(*order, *RAW_COLUMNS)).alias("best"), F.array_sort(loads).alias("loads"))
     )
-    return both.select(F.greatest(version("old"), version("new")).alias("best"), loads.alias("rows_by_load")).select(
-        *[F.col(f"best.{c}") for c in RAW_COLUMNS], "rows_by_load"
+    # Of a load's counts the last in order wins: the incoming one, else the greater.
+    counts = F.aggregate(
+        "loads", F.create_map().cast("map<bigint,bigint>"),
+        lambda done, e: F.map_concat(F.map_filter(done, lambda k, _: k != e["key"]), F.create_map(e["key"], e["value"])),
     )
+    return once.unionByName(best.select(*[F.col(f"best.{c}").alias(c) for c in RAW_COLUMNS], counts.alias("rows_by_load")))
 
 
 def _with_day(df: DataFrame) -> DataFrame:

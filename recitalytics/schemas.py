@@ -8,9 +8,10 @@ computation here should depend on the session time zone.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql.types import (
+    BinaryType,
     BooleanType,
     DateType,
     DoubleType,
@@ -103,17 +104,16 @@ CHECK_REPORT = columns_schema(
     "table_name string, check_name string, column_name string, violations bigint, status string"
 )
 
+# One small summary of the active users for each day with activity.
+USER_SKETCHES = StructType([StructField("users", BinaryType()), StructField("event_date", DateType())])
+
 # Physical partition column of the day-partitioned stored tables.
 DAY_PARTITION = "event_date"
 
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A stored table: where it lives, its columns and its audits.
-
-    ``partition_column`` is the physical day column used to replace date
-    windows; ``grain`` lists the columns that identify a row.
-    """
+    """A stored table: where it lives, its columns, those that identify a row (``grain``) and its audits."""
 
     layer: str
     name: str
@@ -121,9 +121,6 @@ class TableSpec:
     grain: tuple[str, ...]
     not_null: tuple[str, ...] = ()
     unique: tuple[str, ...] = ()
-    partition_column: str | None = None
-    time_column: str | None = None
-    extra: dict = field(default_factory=dict)
 
     @property
     def columns(self) -> list[str]:
@@ -140,8 +137,6 @@ CLEANSED_SPEC = TableSpec(
     grain=("id", "recitation_timestamp"),
     not_null=("id", "user_id", "mantra_name", "recitation_timestamp"),
     unique=("id",),
-    partition_column=DAY_PARTITION,
-    time_column="recitation_timestamp",
 )
 
 DAILY_SPEC = TableSpec(
@@ -150,8 +145,6 @@ DAILY_SPEC = TableSpec(
     schema=DAILY,
     grain=("user_id", "mantra_name", "event_date"),
     not_null=("user_id", "mantra_name", "event_date"),
-    partition_column=DAY_PARTITION,
-    time_column="event_date",
 )
 
 LIFETIME_SPEC = TableSpec(
@@ -161,12 +154,3 @@ LIFETIME_SPEC = TableSpec(
     grain=("user_id", "mantra_name"),
     not_null=("user_id", "mantra_name"),
 )
-
-RAW_SPEC = TableSpec(
-    layer="raw",
-    name="recitation_log",
-    schema=RAW_LOG,
-    grain=(),
-    partition_column="load_id",
-    time_column="created_at",
-)

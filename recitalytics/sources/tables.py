@@ -98,11 +98,27 @@ def _check_frame(df: DataFrame, schema: StructType, extra: tuple[str, ...] = ())
     )
 
 
+def _file_system(spark: SparkSession, path: str):
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), place
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, in any storage that Spark reads."""
-    jvm = spark.sparkContext._jvm
-    place = jvm.org.apache.hadoop.fs.Path(path)
-    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+    files, place = _file_system(spark, path)
+    return files.exists(place)
+
+
+def set_mark(spark: SparkSession, path: str) -> None:
+    """Create an empty file, in any storage that Spark reads."""
+    files, place = _file_system(spark, path)
+    files.create(place).close()
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller itself created during this run."""
+    files, place = _file_system(spark, path)
+    files.delete(place, True)
 
 
 def write_table(

@@ -111,7 +111,7 @@ def test_empty_raw_skips_the_build(spark, scratch_dir):
     warehouse = Warehouse(scratch_dir)
     empty = raw_rows(spark, [])
     row = run_transformations(spark, empty, warehouse, *WINDOW, NOW).first()
-    assert (row.status, row.reason) == ("skipped", "raw table is empty")
+    assert (row.status, row.reason) == ("skipped", "empty raw table")
     assert read_daily(spark, warehouse).count() == 0
 
 
