@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recitalytics.jobs.common import ACTIVITY_SQL, shared_work_dir
+from recitalytics.plans.builds import Warehouse
+from recitalytics.plans.marts import read_lifetime
 from recitalytics.sources.tables import land_loads, load_ids, read_raw_log, table_path
-from recitalytics.streaming import export_stream, raw_stream
+from recitalytics.streaming import export_stream, live_marts, raw_stream
 
 ARRIVAL_CHUNKS = 3
 
@@ -120,3 +122,13 @@ def stream_land_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     stream = export_stream.read_export_streams(spark, *sources)
     export_stream.land_export_stream(stream, raw_path, checkpoint, first_load)
     return export_stream.read_landed_raw(spark, raw_path)
+
+
+def stream_live_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lifetime table, kept current with the cleansed and daily tables while loads stream in."""
+    work = shared_work_dir(spark, "stream-marts")
+    warehouse = Warehouse(f"{work}/tables")
+    _arrive_in_chunks(
+        spark, data_dir, work, lambda s: live_marts.keep_marts_live(s, warehouse, f"{work}/checkpoint")
+    )
+    return read_lifetime(spark, warehouse)

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from recitalytics.plans.refresh import partition_folder, replace_partitions
-from recitalytics.sources.tables import path_exists, set_mark
+from recitalytics.sources.tables import read_note, write_note
 
 log = logging.getLogger(__name__)
 
@@ -34,22 +34,18 @@ class Change:
 _CHANGES = "name string, place int, path string, column string, folders array<string>"
 
 
-def _unfinished_entry(spark: SparkSession, journal: str) -> str:
-    number = 0
-    while path_exists(spark, f"{journal}/{number}/done"):
-        number += 1
-    return f"{journal}/{number}"
+_PLANNED, _DONE = "planned", "done"
 
 
-def _write_entry(spark: SparkSession, entry: str, name: str, changes: list[Change], report: DataFrame) -> None:
+def _write_plan(spark: SparkSession, journal: str, name: str, changes: list[Change], report: DataFrame) -> None:
     listed = []
     for place, change in enumerate(changes):
-        change.rows.write.mode("overwrite").parquet(f"{entry}/rows-{place}")
+        change.rows.write.mode("overwrite").parquet(f"{journal}/rows-{place}")
         folders = [partition_folder(change.column, v) for v in change.values]
         listed.append((name, place, change.path, change.column, folders))
-    report.write.mode("overwrite").parquet(f"{entry}/report")
-    spark.createDataFrame(listed, _CHANGES).coalesce(1).write.mode("overwrite").parquet(f"{entry}/changes")
-    set_mark(spark, f"{entry}/ready")
+    report.write.mode("overwrite").parquet(f"{journal}/report")
+    spark.createDataFrame(listed, _CHANGES).coalesce(1).write.mode("overwrite").parquet(f"{journal}/changes")
+    write_note(spark, f"{journal}/state", _PLANNED)
 
 
 def _apply(spark: SparkSession, rows: DataFrame, path: str, column: str | None, folders: list[str]) -> None:
@@ -59,18 +55,20 @@ def _apply(spark: SparkSession, rows: DataFrame, path: str, column: str | None,
         replace_partitions(spark, rows, path, column, set(folders))
 
 
-def _finish(spark: SparkSession, entry: str) -> str:
-    """Replace the rows of every table of an entry and return the name of the change."""
-    listed = spark.read.schema(_CHANGES).parquet(f"{entry}/changes").orderBy("place").collect()
+def _finish(spark: SparkSession, journal: str) -> tuple[str, DataFrame]:
+    """Replace the rows of every table of the planned change; returns its name and report."""
+    listed = spark.read.schema(_CHANGES).parquet(f"{journal}/changes").orderBy("place").collect()
     for _, place, path, column, folders in listed:
-        _apply(spark, spark.read.parquet(f"{entry}/rows-{place}"), path, column, folders)
+        _apply(spark, spark.read.parquet(f"{journal}/rows-{place}"), path, column, folders)
         log.info("replaced %s of %s", ", ".join(folders) or "all rows", path)
     for change in listed:
-        copied = f"{entry}/rows-{change.place}"
+        copied = f"{journal}/rows-{change.place}"
         empty = spark.createDataFrame([], spark.read.parquet(copied).schema)
         empty.write.mode("overwrite").parquet(copied)
-    set_mark(spark, f"{entry}/done")
-    return listed[0].name
+    report = spark.read.parquet(f"{journal}/report")
+    report = spark.createDataFrame(report.collect(), report.schema)  # the next change replaces the file
+    write_note(spark, f"{journal}/state", _DONE)
+    return listed[0].name, report
 
 
 def carry_out(
@@ -78,21 +76,19 @@ def carry_out(
 ) -> DataFrame:
     """Carry out a planned change of stored tables and return its report.
 
-    ``plan`` returns the changes and the report.  An earlier change that stopped
-    after its plan was written is finished first; if it has the same
-    ``name``, that was this change, and its report is returned.  Without changes nothing
-    is written.  All changes of one set of tables share a ``journal`` folder.  It
-    keeps the reports; the copied rows are emptied at the end.
+    ``plan`` returns the changes and the report, which must be small.  An earlier
+    change that stopped after its plan was written is finished first; if it has
+    the same ``name``, that was this change, and its report is returned.  Without
+    changes nothing is written.  All changes of one set of tables share a ``journal``
+    folder, which holds the last one only: its report, and no rows once it is done.
     """
-    entry = _unfinished_entry(spark, journal)
-    if path_exists(spark, f"{entry}/ready"):
-        log.info("taking up the unfinished change in %s", entry)
-        if _finish(spark, entry) == name:
-            return spark.read.parquet(f"{entry}/report")
-        entry = _unfinished_entry(spark, journal)
+    if read_note(spark, f"{journal}/state") == _PLANNED:
+        log.info("taking up the unfinished change in %s", journal)
+        unfinished, report = _finish(spark, journal)
+        if unfinished == name:
+            return report
     changes, report = plan()
     if not changes:
         return report
-    _write_entry(spark, entry, name, changes, report)
-    _finish(spark, entry)
-    return spark.read.parquet(f"{entry}/report")
+    _write_plan(spark, journal, name, changes, report)
+    return _finish(spark, journal)[1]

@@ -201,7 +201,8 @@ def replay_run_requests(
     base = f"{warehouse.root.rstrip('/')}/replay"
     cleansed = stage(cleansed_with_landing(raw))
     request_rows = [r.asDict() for r in requests.select(*RUN_REQUESTS.fieldNames()).collect()]
-    digest = hashlib.sha256("\n".join(sorted(str(r) for r in request_rows)).encode()).hexdigest()[:16]
+    loads = [tuple(r) for r in raw.groupBy("load_id").count().collect()]
+    digest = hashlib.sha256("\n".join(sorted(map(str, [*request_rows, *loads]))).encode()).hexdigest()[:16]
     decisions = f"{base}/decisions-{digest}"
     stored = _load_decisions(spark, decisions)
     if stored is None:

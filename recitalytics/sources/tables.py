@@ -109,10 +109,24 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return files.exists(place)
 
 
-def set_mark(spark: SparkSession, path: str) -> None:
-    """Create an empty file, in any storage that Spark reads."""
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write a short ASCII text to a file of its own, replacing it, in any storage that Spark reads."""
     files, place = _file_system(spark, path)
-    files.create(place).close()
+    out = files.create(place, True)
+    out.writeBytes(text)
+    out.close()
+
+
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """The text of a file written by ``write_note``; ``None`` if there is no such file."""
+    if not path_exists(spark, path):
+        return None
+    files, place = _file_system(spark, path)
+    source = files.open(place)
+    try:
+        return bytes(source.readAllBytes()).decode("ascii")
+    finally:
+        source.close()
 
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:

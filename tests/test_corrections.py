@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ from recitalytics.plans.refresh import temporary_stages
 from recitalytics.plans.upsert import merge_latest_versions
 from recitalytics.schemas import DAILY, LIFETIME, RAW_LOG
 from recitalytics.sources.tables import land_loads, read_table
+from recitalytics.streaming.live_marts import follow_batch, keep_marts_live
+from recitalytics.streaming.raw_stream import read_raw_stream
 
 from tests.rows import NOW, T, raw_rows
 
@@ -131,7 +134,7 @@ def test_erased_users_are_in_no_file(spark, scratch_dir, monkeypatch, step):
     assert {tuple(r) for r in report.collect()} == {("recitation_log", 14, 4, 10), ("daily", 6, 2, 4), ("lifetime", 6, 2, 4)}
     for name, table in stored.items():
         assert facts(read_table(spark, table.path, table.schema)) == others[name]
-    for folder in [t.path for t in stored.values()] + [f"{warehouse.journal}/0/rows-{i}" for i in range(3)]:
+    for folder in [t.path for t in stored.values()] + [f"{warehouse.journal}/rows-{i}" for i in range(3)]:
         assert spark.read.parquet(folder).where("lower(user_id) = 'u1'").count() == 0
     if step == 0:
         assert {r.rows_erased for r in erase_users(spark, stored, {"u1"}, warehouse.journal).collect()} == {0}
@@ -162,3 +165,19 @@ def test_user_summaries_take_new_loads_and_answer_any_range(spark, scratch_dir):
         found = active_users_between(sketches, dt.date(2024, 3, start), dt.date(2024, 3, end)).first().users
         assert found == users, (start, end)
     assert sketches.count() == 4
+
+
+def test_live_tables_follow_the_stream(spark, scratch_dir):
+    raw, whole, live = raw_rows(spark, LOG), Warehouse(f"{scratch_dir}/whole"), Warehouse(f"{scratch_dir}/live")
+    files = []
+    for first, last in ((2, 3), (4, 4), (5, 5)):
+        land_loads(raw, f"{scratch_dir}/landing", first, last, by_load=False)
+        for _ in range(2 if last == 5 else 1):  # the last run finds nothing new
+            keep_marts_live(read_raw_stream(spark, f"{scratch_dir}/landing"), live, f"{scratch_dir}/checkpoint")
+        files.append(len(list(Path(live.journal).rglob("*"))))
+    marts.build_marts(spark, raw, whole, NOW)
+    assert tables(spark, live) == tables(spark, whole)
+    before = tables(spark, live)
+    follow_batch(raw.where("load_id = 4"), live)  # delivered again
+    assert tables(spark, live) == before
+    assert max(files[1:]) - min(files[1:]) < 20
