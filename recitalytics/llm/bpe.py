@@ -12,6 +12,7 @@ from __future__ import annotations
 import functools
 import json
 import re
+import unicodedata
 from array import array
 
 import ahocorasick
@@ -19,6 +20,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import pre_tokenizers
 
 from recitalytics.llm.tasks import text_column
 
@@ -108,6 +110,7 @@ class Codec:
 
         self.split = regex.compile(SPLIT).findall
         self.split_latin = re.compile(SPLIT_LATIN).findall
+        self.split_slowly = pre_tokenizers.ByteLevel(add_prefix_space=False).pre_tokenize_str
         self.find_added = re.compile("|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) or r"(?!)")
         self.neighbours = Memo(lambda pair: self._stay_apart(*pair), 100_000)
         self.pieces = Memo(self._encode_piece, 400_000)
@@ -158,14 +161,31 @@ class Codec:
                 out += [self.encode(text[at:found.start()]), self.added[found[0]].to_bytes(4, "little")]
                 at = found.end()
             return b"".join([*out, self.encode(text[at:])])
-        split = self.split_latin if _is_latin(text) else self.split
-        return b"".join(map(self.pieces.__getitem__, split(text)))
+        if _is_latin(text):
+            pieces = self.split_latin(text)
+        elif _unassigned().search(text):
+            pieces = [text[start:end] for _, (start, end) in self.split_slowly(text)]
+        else:
+            pieces = self.split(text)
+        return b"".join(map(self.pieces.__getitem__, pieces))
 
     def decode(self, ids: bytes) -> str:
         """The text that ids stand for; bytes that are not UTF-8 become U+FFFD."""
         return b"".join(map(self.text_of.__getitem__, array("I", ids))).decode("utf-8", "replace")
 
 
+@functools.cache
+def _unassigned() -> re.Pattern:
+    """Finds characters that Python's Unicode version does not know.
+
+    Newer versions may call them letters or numbers, and libraries disagree
+    there.  Texts with them are split by the tokenizers library itself.
+    """
+    unknown = [unicodedata.category(chr(code)) == "Cn" for code in range(0x110000)]
+    edges = [code for code in range(0x110000) if unknown[code] != (code > 0 and unknown[code - 1])] + [0x110000]
+    return re.compile("[" + "".join(f"{chr(a)}-{chr(b - 1)}" for a, b in zip(edges[::2], edges[1::2])) + "]")
+
+
 def _is_latin(text: str) -> bool:
     try:
         text.encode("latin-1")

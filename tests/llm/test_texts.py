@@ -51,6 +51,14 @@ def test_codec_agrees_with_the_tokenizers_library(reference):
         assert codec.decode(codec.encode(text)) == reference.decode(ids, skip_special_tokens=False)
 
 
+def test_every_character_is_split_as_the_tokenizers_library_does(reference):
+    codec = Codec(read_tokenizer(tokenizer_path()))
+    codes = [c for c in range(1, 0x110000) if not 0xD800 <= c < 0xE000 and not 0xF0000 <= c]
+    for i in range(0, len(codes), 2_000):
+        text = "".join(f"{chr(c)}'s" for c in codes[i : i + 2_000])
+        assert array("I", codec.encode(text)).tolist() == reference.encode(text, add_special_tokens=False).ids, hex(codes[i])
+
+
 def test_every_text_survives_the_round_trip(docs, texts):
     coded = encode_and_decode(docs, tokenizer_path())
     assert {r.doc_id: r.bpe.decoded for r in coded.collect()} == {i: t or "" for i, t in texts.items()}
