@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from recitalytics.operators import quality
 from recitalytics.operators.quality import QualityCheckFailed
-from recitalytics.plans.pipeline import validate_tables
+from recitalytics.plans.pipeline import validate_tables, validate_window
 from recitalytics.sources.tables import read_raw_log
 
-from tests.rows import T, raw_rows
+from tests.rows import NOW, T, WINDOW, raw_rows
 
 
 def _fresh(spark, rows, now):
@@ -125,3 +125,13 @@ def test_required_columns_read_the_stored_schema(spark, scratch_dir):
     ).collect()
     assert [r.present for r in report[:3]] == [True, True, False]
     assert stored_columns(spark, f"{scratch_dir}/missing") == []
+
+
+def test_a_window_with_bad_rows_reports_every_check(spark):
+    rows = raw_rows(spark, [("1", None, "m", "5", 1.0, T(2024, 3, 1, 8)), ("2", "u", "m", "5", 1.0, T(2024, 3, 1, 9))] * 2)
+    report = validate_window(spark, rows, *WINDOW, NOW, raise_on_failure=False).collect()
+    failed = {(r.check_name, r.column_name): r.violations for r in report if r.status == "fail"}
+    assert failed == {("null_count", "user_id"): 2, ("duplicate_keys", "id"): 2} and len(report) == 12
+    with pytest.raises(QualityCheckFailed) as raised:
+        validate_window(spark, rows, *WINDOW, NOW)
+    assert len(raised.value.report) == 12

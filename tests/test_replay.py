@@ -103,3 +103,12 @@ def test_a_new_request_on_an_existing_warehouse_is_applied(spark, scratch_dir):
     replay_run_requests(spark, raw, requests.where("run_id < 5"), warehouse)
     got = sorted(map(str, replay_run_requests(spark, raw, requests, warehouse).collect()))
     assert got == _fresh(spark, raw, requests, f"{scratch_dir}/seq")
+
+
+def test_a_replay_sees_loads_that_landed_since_the_last_one(spark, scratch_dir):
+    day = dt.date(2024, 3, 1)
+    requests = spark.createDataFrame([(1, T(2024, 3, 5, 3), "range", day, day)], RUN_REQUESTS)
+    rows = [(str(i), "u", f"m{i}", "5", 1.0, T(2024, 3, 1, 8), T(2024, 3, 2 + i, 2), i) for i in range(2)]
+    warehouse = Warehouse(f"{scratch_dir}/replayed-twice")
+    found = [replay_run_requests(spark, raw_rows(spark, rows[:n]), requests, warehouse).count() for n in (1, 2)]
+    assert found == [1, 2]
