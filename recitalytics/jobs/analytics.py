@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from recitalytics.jobs.common import ACTIVITY_SQL, LAST_DAY_SQL, activity, last_day
-from recitalytics.operators import ranking, rollups, streaks
+from recitalytics.jobs.common import ACTIVITY_SQL, LAST_DAY_SQL, LATEST_SESSIONS_SQL, activity, last_day
+from recitalytics.operators import lapses, ranking, rollups, sittings, streaks
+from recitalytics.operators.history import latest_sessions
+from recitalytics.plans.refresh import stage
 from recitalytics.sources.tables import read_raw_log
 from recitalytics.operators.cleanse import activity_rows
 
@@ -286,3 +289,39 @@ select user_id, count(*) as sessions, count(*) filter (where mantra_name <> befo
        case when count(*) > 1 then count(*) filter (where mantra_name <> before) / (count(*) - 1) end as switch_share
 from ordered group by user_id
 """
+
+
+def practice_sittings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions of each user joined into sittings that lie more than half an hour apart."""
+    return sittings.practice_sittings(activity_rows(latest_sessions(read_raw_log(spark, data_dir))), gap_minutes=30)
+
+
+PRACTICE_SITTINGS_SQL = f"""
+with {LATEST_SESSIONS_SQL},
+timed as (
+    select user_id, mantra_name, recitation_timestamp as s,
+           recitation_timestamp + to_minutes(greatest(coalesce(cast(round(duration_minutes) as bigint), 0), 0)) as e
+    from latest
+),
+followed as (
+    select *, row_number() over w as place,
+           max(e) over (w rows between unbounded preceding and 1 preceding) as before
+    from timed window w as (partition by user_id order by s, e, mantra_name)
+),
+numbered as (
+    select *, sum(case when before is null or s > before + interval 30 minute then 1 else 0 end)
+                  over (partition by user_id order by place) as sitting
+    from followed
+)
+select user_id, min(s) as sitting_start, max(e) as sitting_end, count(*) as sessions,
+       count(distinct mantra_name) as mantras,
+       sum(greatest(date_diff('microsecond', greatest(s, coalesce(before, s)), e), 0)) / 6e7 as practised_minutes
+from numbered group by user_id, sitting
+"""
+
+
+def predict_lapsing_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who was expected to stop for the log's last two weeks, by what was known before, and who did."""
+    days = stage(lapses.active_days(read_raw_log(spark, data_dir)))
+    as_of = F.date_sub(days.agg(F.max("event_date")).scalar(), 13)
+    return lapses.predict_lapsing_users(days, as_of, horizon=14)

@@ -23,6 +23,19 @@ activity as (
     where id is not null and recitation_timestamp is not null
 )"""
 
+# Raw rows that can be built from, each session once in its latest usable version.
+LATEST_SESSIONS_SQL = """
+usable as (
+    select *, row_number() over (
+        partition by id order by updated_at desc nulls last, extracted_at desc, load_id desc,
+            user_id desc, mantra_name desc, "count" desc nulls last, duration_minutes desc nulls last, recitation_timestamp desc
+    ) as place
+    from recitation_log
+    where id is not null and recitation_timestamp is not null and user_id is not null and mantra_name is not null
+      and ("count" is null or try_cast(trim("count") as decimal(38, 18)) is not null)
+),
+latest as (select * from usable where place = 1)"""
+
 # The latest event day and the latest landing time, the defaults of
 # reference days and run times.
 LAST_DAY_SQL = "(select max(cast(recitation_timestamp as date)) from recitation_log where id is not null)"

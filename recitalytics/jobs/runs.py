@@ -10,13 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recitalytics.jobs.common import LAST_LANDING_SQL, data_span, shared_work_dir
+from recitalytics.jobs.common import LAST_LANDING_SQL, LATEST_SESSIONS_SQL, data_span, shared_work_dir
 from recitalytics.jobs.history import daily_cte
 from recitalytics.operators.cleanse import cleanse
 from recitalytics.operators import approx, names
 from recitalytics.operators.exports import exports_as_raw
 from recitalytics.operators.rollups import daily_rollup
-from recitalytics.plans import active_users, marts, pipeline, replay, upsert
+from recitalytics.plans import active_users, marts, pipeline, replay, table_history, upsert
 from recitalytics.plans.builds import Warehouse
 from recitalytics.schemas import DAILY, RAW_LOG_LANDED
 from recitalytics.sources.tables import (
@@ -45,6 +45,12 @@ def replay_run_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def daily_table_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every state in which the requested runs left the daily table, and return them all."""
+    path = f"{shared_work_dir(spark, 'daily-history')}/daily_history"
+    return table_history.write_daily_history(spark, read_raw_log(spark, data_dir), read_run_requests(spark, data_dir), path)
+
+
 def latest_version_per_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the whole raw log into a stored table holding the latest version of each session id."""
     path = f"{shared_work_dir(spark, 'latest-versions')}/latest"
@@ -86,17 +92,7 @@ def build_marts_latest_sessions(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 BUILD_MARTS_LATEST_SESSIONS_SQL = (
-    """
-with usable as (
-    select *, row_number() over (
-        partition by id order by updated_at desc nulls last, extracted_at desc, load_id desc,
-            user_id desc, mantra_name desc, "count" desc nulls last, duration_minutes desc nulls last, recitation_timestamp desc
-    ) as place
-    from recitation_log
-    where id is not null and recitation_timestamp is not null and user_id is not null and mantra_name is not null
-      and ("count" is null or try_cast(trim("count") as decimal(38, 18)) is not null)
-),
-latest as (select * from usable where place = 1),"""
+    f"with {LATEST_SESSIONS_SQL},"
     + daily_cte("daily", "latest", "date '0001-01-01'", "date '9999-12-31'", LAST_LANDING_SQL)
     + "\nselect * from daily"
 )

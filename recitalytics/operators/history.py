@@ -140,6 +140,14 @@ def latest_version_per_id(raw: DataFrame) -> DataFrame:
     return once.unionByName(best.select(*[F.col(f"best.{c}").alias(c) for c in RAW_COLUMNS], "versions"))
 
 
+def latest_sessions(raw: DataFrame) -> DataFrame:
+    """Each session once, in the latest of its versions that break no rule; ``notes`` are left out unread.
+
+    Notes only decide between versions that are equal in all else.
+    """
+    return latest_version_per_id(raw.where(broken_rule().isNull()).withColumn("notes", F.lit(None).cast("string")))
+
+
 def resend_conflicts(raw: DataFrame) -> DataFrame:
     """Ids sent more than once whose copies disagree on session content.
 

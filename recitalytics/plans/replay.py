@@ -87,13 +87,15 @@ def requests_with_ids_on_two_days(spanning: DataFrame, requests: DataFrame) -> D
     return seen.groupBy("run_id", "id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("run_id").distinct()
 
 
-def decide(requests: list, per_day: dict, on_two_days: set) -> tuple[list, dict, dict | None]:
+def decide(requests: list, per_day: dict, on_two_days: set) -> tuple[list, dict, dict | None, list]:
     """Apply the requests in order to the measured facts.
 
-    Returns the replay log, the winning request per day, and the winners as
-    they stood at the last full run (for the lifetime summary), if any.
+    Returns the replay log, the winning request per day, the winners as
+    they stood at the last full run (for the lifetime summary), if any, and every
+    day written with its request, in order.
     """
     stored: dict[dt.date, tuple] = {}
+    writes: list[tuple] = []
     at_last_full = None
     log_rows = []
     for r in sorted(requests, key=lambda r: (r["requested_at"], r["run_id"])):
@@ -121,6 +123,7 @@ def decide(requests: list, per_day: dict, on_two_days: set) -> tuple[list, dict,
             for d in days:
                 if d in landed:
                     stored[d] = (r["run_id"], r["requested_at"])
+                    writes.append((d, *stored[d]))
                 else:
                     stored.pop(d, None)
             log_rows.append((*key, "applied", len(days)))
@@ -131,8 +134,17 @@ def decide(requests: list, per_day: dict, on_two_days: set) -> tuple[list, dict,
                 continue
             for d in missing:
                 stored[d] = (r["run_id"], r["requested_at"])
+                writes.append((d, *stored[d]))
             log_rows.append((*key, "applied", len(missing)))
-    return log_rows, stored, at_last_full
+    return log_rows, stored, at_last_full, writes
+
+
+def decide_requests(cleansed: DataFrame, requests: DataFrame, request_rows: list[dict]) -> tuple[list, dict, dict | None, list]:
+    """Measure the log and apply the requests to it; returns what ``decide`` does."""
+    facts, spanning = day_facts(cleansed)
+    per_day = {r[DAY_PARTITION]: (r["first_at"], r["fails_from"]) for r in facts.collect()}
+    on_two_days = {r["run_id"] for r in requests_with_ids_on_two_days(spanning, requests).collect()}
+    return decide(request_rows, per_day, on_two_days)
 
 
 def _materialise(spark: SparkSession, rows: DataFrame, winners: dict) -> tuple[DataFrame, DataFrame]:
@@ -206,10 +218,7 @@ def replay_run_requests(
     decisions = f"{base}/decisions-{digest}"
     stored = _load_decisions(spark, decisions)
     if stored is None:
-        facts, spanning = day_facts(cleansed)
-        per_day = {r[DAY_PARTITION]: (r["first_at"], r["fails_from"]) for r in facts.collect()}
-        on_two_days = {r["run_id"] for r in requests_with_ids_on_two_days(spanning, requests).collect()}
-        log_rows, winners, at_last_full = decide(request_rows, per_day, on_two_days)
+        log_rows, winners, at_last_full, _ = decide_requests(cleansed, requests, request_rows)
         spark.createDataFrame(log_rows, REPLAY_LOG).write.mode("overwrite").parquet(f"{base}/log")
         for row in log_rows:
             log.info("request %s (%s, %s): %s", row[0], row[2], row[1], row[3])

@@ -93,6 +93,14 @@ DAILY = columns_schema(
     "processed_at timestamp_ntz"
 )
 
+# Daily rows as one run left them, and how long they stood.
+DAILY_HISTORY = columns_schema(
+    "run_id bigint, valid_from timestamp_ntz, valid_to timestamp_ntz, "
+    "user_id string, mantra_name string, event_date date, recitation_count bigint, "
+    "total_count bigint, total_duration_minutes bigint, avg_duration_minutes double, "
+    "first_recitation_timestamp timestamp_ntz, last_recitation_timestamp timestamp_ntz"
+)
+
 LIFETIME = columns_schema(
     "user_id string, mantra_name string, days_active bigint, total_sessions bigint, "
     "total_recitations bigint, total_count bigint, total_duration_minutes bigint, "

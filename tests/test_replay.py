@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from recitalytics.plans.builds import AuditFailed, Warehouse, build_daily_window, read_daily, rebuild_lifetime_summary
 from recitalytics.plans.pipeline import backfill_missing_days
 from recitalytics.plans.replay import DECISIONS, replay_run_requests
+from recitalytics.plans.table_history import daily_table_at, write_daily_history
 from recitalytics.schemas import RUN_REQUESTS
 
 from tests.rows import T, raw_rows
@@ -112,3 +113,30 @@ def test_a_replay_sees_loads_that_landed_since_the_last_one(spark, scratch_dir):
     warehouse = Warehouse(f"{scratch_dir}/replayed-twice")
     found = [replay_run_requests(spark, raw_rows(spark, rows[:n]), requests, warehouse).count() for n in (1, 2)]
     assert found == [1, 2]
+
+
+def test_the_daily_table_can_be_read_as_each_request_left_it(spark, scratch_dir):
+    raw, requests = _raw(spark), _requests(spark)
+    history = write_daily_history(spark, raw, requests, f"{scratch_dir}/history")
+    warehouse = Warehouse(f"{scratch_dir}/one-by-one")
+    order = sorted(requests.collect(), key=lambda r: (r.requested_at, r.run_id))
+    for request, following in zip(order, [*order[1:], None]):
+        stood = _one_at_a_time(spark, raw, requests.where(F.col("run_id") == request.run_id), warehouse)
+        if following is None or following.requested_at > request.requested_at:
+            got = daily_table_at(history, request.requested_at).select(stood.columns)
+            assert sorted(map(str, got.collect())) == sorted(map(str, stood.collect())), request
+    assert history.where("valid_to is not null").count() > 0
+
+
+def test_a_later_request_ends_rows_and_changes_no_others(spark, scratch_dir):
+    raw, requests = _raw(spark), _requests(spark)
+    before, after = (
+        {(r.run_id, r.user_id, r.mantra_name, r.event_date): r for r in write_daily_history(
+            spark, raw, requests.where(F.col("run_id") < last), f"{scratch_dir}/before-{last}").collect()}
+        for last in (8, 10)
+    )
+    for key, row in before.items():
+        now = after[key]
+        assert row.valid_to == now.valid_to or (row.valid_to is None and now.valid_to == at(8))
+        assert row[3:] == now[3:]
+    assert not write_daily_history(spark, raw, requests.where("kind = 'full'"), f"{scratch_dir}/none").collect()
