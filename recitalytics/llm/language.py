@@ -18,49 +18,61 @@ from pyspark.sql import functions as F
 
 from recitalytics.llm.tasks import map_tables, text_column
 
-#: Letters are told apart by symbol: 0 for anything else, 1 to 26 for a to z, the rest shared by other letters.
-SYMBOLS, DIMENSIONS, SEED = 48, 512, 11
-TRIGRAMS = SYMBOLS**3
+#: Trigrams are bundled this many kinds at a time, whatever the script and length of the texts.
+DIMENSIONS, SEED, KINDS_AT_ONCE = 512, 11, 8_192
+LETTER_BITS = 21
 
 
 @functools.cache
-def _symbol_table() -> np.ndarray:
-    table = np.zeros(0x110000, np.int32)
+def _letters() -> np.ndarray:
+    """The small form of every letter by code point; 0 for what is no letter."""
+    table = np.zeros(0x110000, np.int64)
     for code in range(0x110000):
         if (letter := chr(code)).isalpha():
-            low = ord(letter.lower()[0])
-            table[code] = low - 96 if 97 <= low <= 122 else 27 + low % (SYMBOLS - 27)
+            table[code] = ord(letter.lower()[0])
     return table
 
 
-@functools.cache
-def trigram_vectors() -> np.ndarray:
-    """A vector of signs for every trigram of symbols."""
-    letters = np.random.default_rng(SEED).choice(np.array([-1, 1], np.int8), (SYMBOLS, DIMENSIONS))
-    first, second = np.roll(letters, 2, axis=1), np.roll(letters, 1, axis=1)
-    bound = first[:, None, None] * second[None, :, None] * letters[None, None, :]
-    return bound.reshape(TRIGRAMS, DIMENSIONS)
+@functools.lru_cache(40_000)
+def letter_vector(letter: int) -> np.ndarray:
+    """The vector of signs of a letter, drawn from its code point; 0 stands for a gap."""
+    return np.random.default_rng([SEED, letter]).choice(np.array([-1, 1], np.int8), DIMENSIONS)
+
+
+def trigram_vectors(kinds: np.ndarray) -> np.ndarray:
+    """The letters' vectors of each trigram, permuted by their place and bound."""
+    places = [(kinds >> shift) & (2**LETTER_BITS - 1) for shift in (2 * LETTER_BITS, LETTER_BITS, 0)]
+    bound = np.ones((len(kinds), DIMENSIONS), np.int8)
+    for turn, letters in zip((2, 1, 0), places):
+        known, which = np.unique(letters, return_inverse=True)
+        bound *= np.stack([np.roll(letter_vector(int(x)), turn) for x in known])[which]
+    return bound
 
 
 def trigrams(text: str) -> np.ndarray:
-    """Numbers of the trigrams of a whole text, in which anything between letters is one gap."""
-    codes = np.frombuffer(f" {text} ".encode("utf-32-le", "replace"), np.uint32)
-    symbols = _symbol_table()[codes]
-    symbols = symbols[np.append(True, (symbols[1:] > 0) | (symbols[:-1] > 0))]
-    return (symbols[:-2] * SYMBOLS + symbols[1:-1]) * SYMBOLS + symbols[2:]
+    """The trigrams of a whole text as numbers, in which anything between letters is one gap."""
+    letters = _letters()[np.frombuffer(f" {text} ".encode("utf-32-le", "replace"), np.uint32)]
+    letters = letters[np.append(True, (letters[1:] > 0) | (letters[:-1] > 0))]
+    return (letters[:-2] << 2 * LETTER_BITS) | (letters[1:-1] << LETTER_BITS) | letters[2:]
 
 
 def text_vectors(texts: list[str]) -> np.ndarray:
     """The bundled vector of each text, of length 1; all 0 for a text without letters."""
-    found = [trigrams(t) for t in texts]
-    used = np.zeros(TRIGRAMS, bool)
-    for f in found:
-        used[f] = True
-    kinds = np.flatnonzero(used)
-    place = np.zeros(TRIGRAMS, np.int64)
-    place[kinds] = np.arange(len(kinds))
-    counts = np.stack([np.bincount(place[f], minlength=len(kinds)) for f in found]).astype(np.float32)
-    bundled = counts @ trigram_vectors()[kinds].astype(np.float32)
+    counted = [np.unique(trigrams(t), return_counts=True) for t in texts]
+    found = np.concatenate([kinds for kinds, _ in counted])
+    times = np.concatenate([n for _, n in counted])
+    owner = np.repeat(np.arange(len(texts)), [len(n) for _, n in counted])
+    order = np.argsort(found, kind="stable")
+    found, times, owner = found[order], times[order], owner[order]
+    kinds, first = np.unique(found, return_index=True)
+    first = np.append(first, len(found))
+    bundled = np.zeros((len(texts), DIMENSIONS), np.float32)
+    for start in range(0, len(kinds), KINDS_AT_ONCE):
+        some = kinds[start : start + KINDS_AT_ONCE]
+        here = slice(first[start], first[start + len(some)])
+        counts = np.zeros((len(texts), len(some)), np.float32)
+        counts[owner[here], np.searchsorted(some, found[here])] = times[here]
+        bundled += counts @ trigram_vectors(some).astype(np.float32)
     return bundled / np.maximum(np.linalg.norm(bundled, axis=1, keepdims=True), 1e-9)
 
 

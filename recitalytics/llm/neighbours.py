@@ -68,6 +68,14 @@ class KMeansTree:
         return visited
 
 
+def levels_for(rows: int, leaf_rows: int, branches: int) -> int:
+    """Levels of a tree whose leaves hold about ``leaf_rows`` of the rows each, and at least two."""
+    levels = 2
+    while branches**levels * leaf_rows < rows:
+        levels += 1
+    return levels
+
+
 def nearest_centre(rows: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.argmin((centres**2).sum(1) - 2 * rows @ centres.T, axis=1)
 
@@ -141,7 +149,7 @@ def _first(df: DataFrame, k: int, by: str, *order: Column | str) -> DataFrame:
 
 def nearest_neighbours(
     df: DataFrame, is_query: Column, k: int = 20, recall: float = 0.96, calibration_queries: int = 200,
-    sample_rows: int = 20_000, bin_rows: int = 10_000, branches: int = 8, levels: int = 2,
+    sample_rows: int = 20_000, bin_rows: int = 10_000, branches: int = 8,
     vec_id: str = "vec_id", vector: str = "embedding",
 ) -> DataFrame:
     """For each row where ``is_query`` holds, the ``k`` other rows with the largest inner product found.
@@ -151,12 +159,14 @@ def nearest_neighbours(
     are returned.  Vectors that are null, zero, not finite or of another than
     the usual length take no part, nor do other columns.
 
-    The tree is fitted on at most ``sample_rows`` vectors and indexes all.
+    The tree is fitted on at most ``sample_rows`` vectors and indexes all.  It
+    has as many levels as leaves of about ``bin_rows`` vectors take, so a visit costs the
+    same in a table of any size; the sample bounds the number of leaves.
     Visits are widened until ``calibration_queries`` of the queries find
     ``recall`` of their true neighbours.  Of equal vectors only the ``k + 1``
     with the smallest ids can be among the results, so only these are indexed;
-    equal queries are searched once.  A leaf of more than ``bin_rows`` vectors
-    is split into parts, and its visitors go to each of them.
+    equal queries are searched once.  A leaf that still has more than ``bin_rows``
+    vectors is split into parts, and its visitors go to each of them.
     """
     spark = df.sparkSession
     rows = df.select(F.col(vec_id).alias("vec_id"), F.col(vector).alias("vector"), is_query.alias("asks"))
@@ -167,6 +177,7 @@ def nearest_neighbours(
     queries = usable.where("asks").select(F.col("vec_id").alias("query_id"), "vector")
     asked = stage(queries.groupBy("vector").agg(F.min("query_id").alias("vec_id")).select("vec_id", "vector"))
 
+    levels = levels_for(usable.count(), bin_rows, branches)
     tree = KMeansTree(bounded_sample(usable, "vector", dims, sample_rows), branches, levels)
     shared = spark.sparkContext.broadcast(tree)
     leaves = stage(map_tables(indexed, f"{schema}, leaf bigint", _with_leaf, shared))
@@ -178,11 +189,11 @@ def nearest_neighbours(
     needed = np.sort([orders[r.query][r.leaf] for r in true])
     visited = int(needed[int(np.ceil(recall * len(needed))) - 1]) if len(needed) else 1
 
-    sizes = {r["leaf"]: -(-r["count"] // bin_rows) for r in leaves.groupBy("leaf").count().collect()}
-    parts = F.create_map(*[F.lit(x) for pair in sizes.items() for x in pair]) if sizes else F.lit(None).cast("map<bigint,int>")
-    home = leaves.select(
+    parts = leaves.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / bin_rows).alias("parts"))
+    sizes = {r["leaf"]: r["parts"] for r in parts.collect()}  # no more leaves than sampled vectors
+    home = leaves.join(F.broadcast(parts), "leaf").select(
         "vec_id", "vector",
-        F.shiftleft("leaf", 32).bitwiseOR(F.pmod(F.xxhash64("vec_id"), parts[F.col("leaf")])).alias("bin"),
+        F.shiftleft("leaf", 32).bitwiseOR(F.pmod(F.xxhash64("vec_id"), "parts")).alias("bin"),
         F.lit(False).alias("probe"),
     )
     visitors = map_tables(asked, f"{schema}, bin bigint", _visit, shared, visited, sizes).withColumn("probe", F.lit(True))

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from recitalytics.llm.jobs import held_out
-from recitalytics.llm.language import language_of, learn_languages
+from recitalytics.llm.language import KINDS_AT_ONCE, language_of, learn_languages, text_vectors, trigram_vectors, trigrams
 from recitalytics.llm.quality import quality_score, train_quality
 from recitalytics.llm.toxicity import toxicity_score, train_toxicity
 
@@ -68,6 +71,31 @@ def test_language(labelled):
     assert labelled.select(untaught.alias("found")).where("found.language <> 'und'").count() == 0
 
 
+def test_languages_written_in_the_same_other_letters_are_told_apart(spark):
+    """Two invented languages differ in two Cyrillic letters only."""
+    rows = [(i, words(i, 40, "ка мо ну т" + "іы"[i % 2]), "іы"[i % 2]) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = docs.withColumn("found", language_of(docs, learn_languages(docs, ~held_out())))
+    assert _share_right(found.withColumn("guess", F.col("found.language")), "lang") > 0.97
+
+
+def test_long_texts_of_many_letters_are_bundled_in_parts():
+    text = "".join(chr(0x4E00 + i * 7919 % 20_000) for i in range(30_000))
+    assert len(set(trigrams(text).tolist())) > 2 * KINDS_AT_ONCE
+    (whole,) = text_vectors([text])
+    counted = Counter(trigrams(text).tolist())
+    plain = np.array(list(counted.values())) @ trigram_vectors(np.array(list(counted))).astype(float)
+    assert np.allclose(whole, plain / np.linalg.norm(plain), atol=1e-4)
+
+
+def test_the_pipeline_names_missing_languages(spark, labelled, scratch_dir):
+    docs = labelled.withColumn("found", F.lit("kept")).withColumn("lang", F.when(F.col("doc_id") % 4 > 0, F.col("lang")))
+    kept = corpus_pipeline.keep_known_languages(spark, docs, scratch_dir)
+    assert kept.columns == docs.columns and kept.where("lang is null or found <> 'kept'").count() == 0
+    named = kept.join(labelled.select("doc_id", F.col("lang").alias("spoken")), "doc_id").where("doc_id < 900 and doc_id % 4 = 0")
+    assert named.where("lang = spoken").count() > 0.97 * named.count() > 0
+
+
 def test_languages_of_few_texts_with_many_copies_are_learned(spark):
     """However the texts' hashes fall, a language keeps its prototype and copies have no weight."""
     rows = [(words(i, 60, NORTH if i % 2 else SOUTH), f"{'north' if i % 2 else 'south'} {i}") for i in range(12)]

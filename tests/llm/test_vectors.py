@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from recitalytics.llm.near_vectors import near_duplicate_vectors
-from recitalytics.llm.neighbours import KMeansTree, nearest_neighbours
+from recitalytics.llm.neighbours import KMeansTree, levels_for, nearest_neighbours
 
 from tests.llm.texts import empty_like
 
@@ -94,3 +94,21 @@ def test_tree_visits_every_leaf_once():
     tree = KMeansTree(sample)
     assert sorted(tree.visits(sample[0], tree.leaves)) == list(range(tree.leaves))
     assert set(tree.leaf_of(sample)) <= set(range(tree.leaves))
+
+
+def test_leaves_follow_the_number_of_rows():
+    assert [levels_for(n, 10_000, 8) for n in (0, 640_000, 640_001, 10**9)] == [2, 2, 3, 6]
+    sample = np.random.default_rng(1).normal(size=(2_000, DIMS))
+    assert KMeansTree(sample, levels=3).leaves > 4 * KMeansTree(sample, levels=2).leaves
+
+
+@pytest.mark.parametrize("bin_rows", [20, 10_000])
+def test_recall_at_the_default_setting(spark, bin_rows):
+    draw = np.random.default_rng(6)
+    vectors = draw.normal(size=(40, 16))[draw.integers(0, 40, 4_000)] + 0.5 * draw.normal(size=(4_000, 16))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = nearest_neighbours(table, F.col("vec_id") % 20 == 0, k=10, bin_rows=bin_rows).collect()
+    products = vectors[::20] @ vectors.T
+    products[np.arange(200), np.arange(0, 4_000, 20)] = -np.inf
+    true = {(20 * q, int(v)) for q, row in enumerate(products) for v in np.argsort(-row)[:10]}
+    assert len(true & {(r.query_id, r.vec_id) for r in found}) >= 0.9 * len(true)
