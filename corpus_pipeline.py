@@ -7,7 +7,7 @@ in the training sequences.  ``folder`` holds the labels that models learn from.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recitalytics.llm.jobs import held_out, read, tokenizer_path
@@ -22,19 +22,26 @@ from recitalytics.plans.refresh import stage
 TOXIC = 0.7
 
 
+def _beside(docs: DataFrame, found: Column) -> DataFrame:
+    """Documents as ``doc`` and what a model says of them as ``found``, whatever their columns are called."""
+    return docs.select(F.struct(*docs.columns).alias("doc"), found.alias("found"))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in no language: null texts and texts without a letter.
+    """Drop documents in no language, and name the language of those that had none.
 
-    Texts with letters stay also where no language could be learned.
+    Null texts and texts without a letter go.  Texts with letters stay also where no
+    language could be learned; their ``lang`` then stays null.
     """
-    found = language_of(docs, learn_languages(docs, ~held_out()))
-    return docs.withColumn("_found", found).where("_found.lettered").select(docs.columns)
+    judged = _beside(docs, language_of(docs, learn_languages(docs, ~held_out()))).where("found.lettered")
+    named = F.coalesce("doc.lang", F.nullif("found.language", F.lit("und")))
+    return judged.select(*[named.alias(c) if c == "lang" else F.col("doc")[c].alias(c) for c in docs.columns])
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the toxicity model rejects."""
     model = train_toxicity(docs, read(spark, folder, "labels"), ~held_out())
-    return docs.withColumn("_toxic", toxicity_score(docs, model)).where(F.col("_toxic") < TOXIC).select(docs.columns)
+    return _beside(docs, toxicity_score(docs, model)).where(F.col("found") < TOXIC).select("doc.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
