@@ -14,6 +14,8 @@ from __future__ import annotations
 
 import math
 import re
+from functools import cache
+from pydoc_data.topics import topics
 
 import numpy as np
 import pyarrow as pa
@@ -46,18 +48,6 @@ ENCODINGS = {
     "base64url": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_",
 }
 
-#: How rare each letter is after a, b, ... z and at the start of a word, in half bits written as base-36 digits.
-#: Counted over words of English, German, French and Spanish, each with the same weight.
-LETTER_PAIRS = """
-    h988ieaeaec695hbf6879cfgcf 6ghj4hgg6aj5ei7ip7cc8mgmbi 6mbi7lj47oabkm5hnag7aonqio 6ije2jgh6hkefg6hpcch9ihlgl
-    bd8aeccd9hf8a5gcg569begbff 6ljf68gl3knajf5fo9ba9okkfi 7dig3kdc6lfae78eo7ab6mglhj 5iki3jlh5mj8eb8kn9e79lgqil
-    ab797b9ijie8a57cd977jbjfjd 4eie3kjg7hgjhg5dkgej7hhkhk 4ggf4ica7lgcgb6dnaa88hdnff 5fhb4fdk5ki7gg7flib99gjhdk
-    47ih4jil6ojf8f77oidfajimjm 7g966b6h8hdeha6hii85aciofe fbaahbchcid974e9i5897dcihi 4fbf6egc9qg8jj5am6c87jjlhq
-    cljkhljldlljkjhjiijg0kdljl 6db94fbg7leeab7gia98aeende 8h8g5hfa6qdefg89hh859gepci 6keh4gj85midhi7fr7ab9lglcd
-    9aac6bcj9ge985h9l677kdiegh 4jij3jkn6nnhhg5hocfjellkjo 4iig4kh85ljeia7inackanhjgl 9e9f7dif4kggdjd5kgf4ejgdbf
-    5dfg8jej9hfb7976lc689hfjgi 4geh3jgc7khegh9jfhh95jbkhf 8a8789bc9gc898a8f969abcgfe
-""".split()
-
 #: Assumed shares of small letters, capitals, digits and signs after one of each, in the names, paths and numbers of
 #: ordinary writing.  A string starts as after a sign.
 MOVES = ((0.94, 0.02, 0.01, 0.03), (0.28, 0.65, 0.02, 0.05), (0.06, 0.04, 0.75, 0.15), (0.55, 0.25, 0.15, 0.05))
@@ -67,10 +57,25 @@ def _kind(sign: str) -> int:
     return 0 if sign.islower() else 1 if sign.isupper() else 2 if sign.isdigit() else 3
 
 
-def _ordinary_pairs() -> dict[str, float]:
-    """Logarithm of the chance of each pair's second sign after its first in ordinary writing."""
-    shares = np.array([[2 ** (-int(rare, 36) / 2) for rare in row] for row in LETTER_PAIRS])
-    shares /= shares.sum(1, keepdims=True)
+def letter_shares(words: set[str], unseen: float = 1.0) -> np.ndarray:
+    """Share of each letter (column) after a, b, ... z and at the start of a word (row), over words of a to z.
+
+    Each word counts once and each pair ``unseen`` times more, which leaves room for languages with other pairs.
+    """
+    counts = np.full((27, 26), unseen)
+    for word in words:
+        codes = np.frombuffer(word.encode(), np.uint8) - 97
+        np.add.at(counts, (np.append(26, codes[:-1]), codes), 1)
+    return counts / counts.sum(1, keepdims=True)
+
+
+@cache
+def ordinary_pairs() -> dict[str, float]:
+    """Logarithm of the chance of each pair's second sign after its first in ordinary writing.
+
+    The letters are those of the language reference that comes with Python: prose and names from programs.
+    """
+    shares = letter_shares(set(re.findall("[a-z]+", " ".join(topics.values()).lower())))
     signs = sorted(set("".join(ENCODINGS.values())))
     pairs = {}
     for first in signs:
@@ -91,9 +96,6 @@ def infer_encoding(string: str) -> str | None:
     return next((name for name, digits in ENCODINGS.items() if used <= set(digits)), None)
 
 
-ORDINARY = _ordinary_pairs()
-
-
 def _two_sided(z: float) -> float:
     return math.erfc(abs(z) / math.sqrt(2))
 
@@ -124,8 +126,8 @@ def ordinary_chance(string: str, digits: str) -> float:
     It is the likelihood ratio of ordinary writing to uniform digits, which by
     Markov's inequality bounds that chance; it falls with the string's length.
     """
-    body = string.rstrip("=")
-    gain = -len(body) * math.log(len(digits)) - sum(ORDINARY[a + b] for a, b in zip("-" + body, body))
+    body, pairs = string.rstrip("="), ordinary_pairs()
+    gain = -len(body) * math.log(len(digits)) - sum(pairs[a + b] for a, b in zip("-" + body, body))
     return math.exp(-max(gain, 0.0))
 
 

@@ -167,7 +167,8 @@ def test_random_strings_are_found_and_ordinary_ones_left_alone():
     key = "q7ZtR2vLx9KdPm4WcYb8HsNf3JgTa6Ue"
     assert [k for *_, k in find_secrets(f"my key {key} is here")] == ["random"]
     for plain in ("internationalisation-and-localisation", "4111111111111111", "getElementsByClassNameAndTag",
-                  "aaaaaaaaaaaaaaaaaaaaaaaa", "docs/reference/operators/index", "SCREAMING_CONSTANT_NAME_HERE"):
+                  "aaaaaaaaaaaaaaaaaaaaaaaa", "docs/reference/operators/index", "SCREAMING_CONSTANT_NAME_HERE", "anticonstitutionnellement",
+                  "kraftfahrzeughaftpflichtversicherung", "streichholzschachtel", "electroencefalografista"):
         assert find_secrets(f"see {plain} there") == []
 
 
