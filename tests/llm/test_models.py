@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+import string
 from collections import Counter
 
 import numpy as np
@@ -47,6 +49,32 @@ def test_quality(labelled):
     assert scored.where("p between 0 and 1").count() == labelled.count()
 
 
+def test_quality_sees_order_letters_and_stock_phrases(spark):
+    """Good texts take a word of each of four made-up kinds in turn; the junk is theirs shuffled, random letters or advertising."""
+    draw = random.Random(4)
+    kinds = [[w + str(k) for w in words(k, 15).split()] for k in "pqrs"]
+    advert = "order now and save big on the best offer of the week click here for free delivery today only".split()
+
+    def written(kind: str) -> str:
+        text = [draw.choice(kinds[i % 4]) for i in range(draw.randint(80, 160))]
+        if kind == "shuffled":
+            draw.shuffle(text)
+        if kind == "letters":
+            text = ["".join(draw.choices(string.ascii_lowercase, k=draw.randint(2, 9))) for _ in text]
+        if kind == "advert":
+            text = [w for _ in range(6) for w in draw.sample([advert[:9], advert[9:]], 2) for w in w]
+        return " ".join(text)
+
+    junk = ("shuffled", "letters", "advert")
+    rows = [(i, kind, written(kind)) for i in range(1500) for kind in ["good" if i % 5 > 1 else junk[i % 3]]]
+    docs = spark.createDataFrame(rows, "doc_id long, kind string, text string")
+    labels = docs.select("doc_id", (F.col("kind") == "good").cast("int").alias("quality"))
+    scored = docs.withColumn("p", quality_score(docs, train_quality(docs, labels, ~held_out()))).where(held_out())
+    right = {r.kind: r.right for r in scored.groupBy("kind").agg(
+        F.avg(((F.col("p") >= 0.5) == (F.col("kind") == "good")).cast("double")).alias("right")).collect()}
+    assert right.keys() == {"good", *junk} and min(right.values()) > 0.95, right
+
+
 def test_toxicity(labelled):
     labels = labelled.select("doc_id", "toxic")
     scored = labelled.withColumn("p", toxicity_score(labelled, train_toxicity(labelled, labels, ~held_out())))
