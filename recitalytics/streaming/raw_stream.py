@@ -6,12 +6,11 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from recitalytics.functions import hours_between
 from recitalytics.operators.cleanse import cleansed_columns, has_id_and_time
 from recitalytics.schemas import CLEANSED, RAW_LOG, columns_schema
-from recitalytics.sources.tables import path_exists
+from recitalytics.streaming.batch_state import BatchState
 
 log = logging.getLogger(__name__)
 
@@ -58,24 +57,26 @@ def read_cleansed_sink(spark: SparkSession, sink: str) -> DataFrame:
     return spark.read.schema(CLEANSED).parquet(sink)
 
 
-def _prior(spark: SparkSession, path: str, schema: StructType, batch_id: int) -> DataFrame:
-    """Rows a batch-keyed state folder holds for earlier batches (none when it does not exist yet)."""
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path).where(F.col("batch_id") < batch_id)
+def _summed(deltas: DataFrame) -> DataFrame:
+    return deltas.groupBy("user_id", "mantra_name", "event_date").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in ("recitation_count", "total_count", "total_duration_minutes")]
+    )
+
 
+def _latest_marks(marks: DataFrame) -> DataFrame:
+    return marks.groupBy("load_id").agg(F.max("max_ts").alias("max_ts"))
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Replace the folder of ``batch_id`` so that a replayed batch overwrites its own output."""
-    (
-        df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(path)
+
+def _load_times(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("load_id").agg(
+        F.min("extracted_at").alias("extracted_at"), F.max("latest_here").alias("latest_here")
     )
 
 
+def _rollup_deltas(state: str) -> BatchState:
+    return BatchState(f"{state}/deltas", ROLLUP_DELTA, _summed)
+
+
 def _thresholds(marks: DataFrame, delay_hours: int) -> DataFrame:
     """Per load: the greatest event time of all loads with a smaller number, less the delay.
 
@@ -83,9 +84,8 @@ def _thresholds(marks: DataFrame, delay_hours: int) -> DataFrame:
     The window runs over one row per load.
     """
     earlier = Window.orderBy("load_id").rowsBetween(Window.unboundedPreceding, -1)
-    per_load = marks.groupBy("load_id").agg(F.max("max_ts").alias("max_ts"))
     limit = F.max("max_ts").over(earlier) - F.make_dt_interval(hours=F.lit(delay_hours))
-    return per_load.select("load_id", limit.alias("watermark"))
+    return _latest_marks(marks).select("load_id", limit.alias("watermark"))
 
 
 def rollup_stream_with_watermark(
@@ -98,16 +98,16 @@ def rollup_stream_with_watermark(
     Loads are taken in ascending ``load_id``, also within one micro-batch, and a
     load that arrives in parts is judged like one that arrives whole.
     The state is a set of per-batch partial aggregates plus each load's
-    greatest event time, both in folders keyed by batch id; the current
-    rollup is the sum of the partials (see ``read_rollup``).
+    greatest event time, both merged from time to time; the current rollup is
+    the sum of the partials (see ``read_rollup``).
     """
-    deltas, marks = f"{state}/deltas", f"{state}/loads"
+    deltas, marks = _rollup_deltas(state), BatchState(f"{state}/loads", LOAD_MARKS, _latest_marks)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = batch.where(has_id_and_time()).select(*cleansed_columns(batch), "load_id")
         here = batch.groupBy("load_id").agg(F.max("recitation_timestamp").alias("max_ts"))
-        known = _prior(spark, marks, LOAD_MARKS, batch_id).select("load_id", "max_ts").unionByName(here)
+        known = marks.read(spark, batch_id).select("load_id", "max_ts").unionByName(here)
         kept = rows.join(F.broadcast(_thresholds(known, delay_hours)), "load_id").where(
             F.col("watermark").isNull() | (F.col("recitation_timestamp") >= F.col("watermark"))
         )
@@ -118,8 +118,8 @@ def rollup_stream_with_watermark(
             F.sum("count").alias("total_count"),
             F.sum("duration_minutes").alias("total_duration_minutes"),
         )
-        _write_batch(partial, deltas, batch_id)
-        _write_batch(here, marks, batch_id)
+        deltas.write(partial, batch_id)
+        marks.write(here, batch_id)
         log.info("rollup batch %d applied", batch_id)
 
     query = (
@@ -133,22 +133,19 @@ def rollup_stream_with_watermark(
 
 def read_rollup(spark: SparkSession, state: str) -> DataFrame:
     """The current daily rollup: the per-batch partial aggregates summed per key."""
-    deltas = spark.read.schema(ROLLUP_DELTA).parquet(f"{state}/deltas")
-    return deltas.groupBy("user_id", "mantra_name", "event_date").agg(
-        F.sum("recitation_count").cast("bigint").alias("recitation_count"),
-        F.sum("total_count").cast("bigint").alias("total_count"),
-        F.sum("total_duration_minutes").cast("bigint").alias("total_duration_minutes"),
-    )
+    return _summed(_rollup_deltas(state).read(spark))
 
 
 def freshness_stream_by_load(stream: DataFrame, monitor: str, checkpoint: str) -> None:
     """Note the landing time and newest ``created_at`` of every arriving load, or part of a load."""
 
+    times_so_far = BatchState(monitor, LOAD_TIMES, _load_times)
+
     def process(batch: DataFrame, batch_id: int) -> None:
         times = batch.groupBy("load_id").agg(
             F.min("extracted_at").alias("extracted_at"), F.max("created_at").alias("latest_here")
         )
-        _write_batch(times, monitor, batch_id)
+        times_so_far.write(times, batch_id)
 
     query = (
         stream.writeStream.foreachBatch(process)
@@ -161,10 +158,7 @@ def freshness_stream_by_load(stream: DataFrame, monitor: str, checkpoint: str) -
 
 def read_freshness_monitor(spark: SparkSession, monitor: str, limit_hours: int = 24) -> DataFrame:
     """Freshness at the landing of every load, from the newest ``created_at`` of it and the loads before."""
-    parts = spark.read.schema(LOAD_TIMES).parquet(monitor)
-    loads = parts.groupBy("load_id").agg(
-        F.min("extracted_at").alias("extracted_at"), F.max("latest_here").alias("latest_here")
-    )
+    loads = _load_times(BatchState(monitor, LOAD_TIMES, _load_times).read(spark))
     so_far = Window.orderBy("load_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     timed = loads.select("load_id", "extracted_at", F.max("latest_here").over(so_far).alias("latest_record_time"))
     hours = hours_between(F.col("extracted_at"), F.col("latest_record_time"))

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from recitalytics.operators.cleanse import activity_rows
+from recitalytics.schemas import columns_schema
 from recitalytics.sources.tables import land_loads, load_ids, read_raw_log
 from recitalytics.streaming import export_stream, raw_stream
+from recitalytics.streaming.batch_state import BatchState
 
 from tests.rows import T, raw_rows
 
@@ -102,3 +105,42 @@ def test_a_load_in_two_parts_counts_like_a_whole_one(spark, scratch_dir):
             sorted(map(str, raw_stream.read_freshness_monitor(spark, f"{state}/times").collect())),
         ))
     assert results[0] == results[1] and len(results[0][0]) == 2 and len(results[0][1]) == 2
+
+
+def _per_key(parts):
+    return parts.groupBy("key").agg(F.sum("n").alias("n"))
+
+
+def test_state_stays_bounded_and_survives_a_stop_at_any_write(spark, scratch_dir):
+    """Every write is stopped once, before it or with its folder half done, and the batch delivered again."""
+
+    class Stopped(Exception):
+        pass
+
+    class Fragile(BatchState):
+        def _store(self, rows, batch_id, folder):
+            if (batch_id, folder) not in stopped:
+                stopped.add((batch_id, folder))
+                if batch_id % 2:
+                    super()._store(rows.limit(0), batch_id, folder)
+                    Path(f"{self.path}/{folder}/_SUCCESS").unlink()
+                raise Stopped
+            super()._store(rows, batch_id, folder)
+
+    stopped = set()
+    state = Fragile(f"{scratch_dir}/state", columns_schema("key string, n bigint, batch_id bigint"), _per_key, recent=3)
+    for batch in range(11):
+        rows = spark.createDataFrame([("all", 1), (f"k{batch % 2}", batch)], "key string, n bigint")
+        while True:
+            before = {r.key: r.n for r in _per_key(state.read(spark, batch)).collect()}
+            assert before.get("all", 0) == batch
+            try:
+                state.write(rows, batch)
+                break
+            except Stopped:
+                continue
+        assert {r.key: r.n for r in _per_key(state.read(spark)).collect()} == {
+            "all": batch + 1, **{f"k{i}": sum(range(i, batch + 1, 2)) for i in range(min(batch + 1, 2))}
+        }
+    assert len([f for f in Path(state.path).glob("*/*")]) == 5
+    assert state.read(spark).count() <= 3 + 2 * 3
