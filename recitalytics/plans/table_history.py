@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recitalytics.functions import timestamp_literal
@@ -36,28 +36,33 @@ def daily_versions(rows: DataFrame, versions: DataFrame) -> DataFrame:
     """Daily rows of every version of each day, from cleansed rows with their landing time.
 
     ``versions`` has a row for each day and request that wrote it, so its size
-    follows the schedule.
+    follows the schedule and every task gets it whole.  The sums of a daily row are carried on from
+    one arrival of sessions to the next; each state is then repeated for the versions that show it.
     """
     times = versions.groupBy(DAY_PARTITION).agg(F.collect_list("valid_from").alias("written_at"))
     unseen_by = F.size(F.filter("written_at", lambda at: at < F.col("extracted_at")))
     keys = ["user_id", "mantra_name", DAY_PARTITION]
     arrived = (
-        rows.join(times, DAY_PARTITION).groupBy(*keys, unseen_by.alias("first_version"))
+        rows.join(F.broadcast(times), DAY_PARTITION).groupBy(*keys, unseen_by.alias("first_version"))
         .agg(
             F.count(F.lit(1)).alias("sessions"), F.sum("count").alias("repetitions"),
             F.sum("duration_minutes").alias("minutes"), F.count("duration_minutes").alias("timed"),
             F.min("recitation_timestamp").alias("first"), F.max("recitation_timestamp").alias("last"),
         )
     )
-    seen = arrived.join(versions, DAY_PARTITION).where(F.col("version") >= F.col("first_version"))
+    in_order = Window.partitionBy(*keys).orderBy("first_version")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    states = arrived.select(
+        *keys, "first_version", F.lead("first_version").over(in_order).alias("next_state"),
+        F.sum("sessions").over(so_far).alias("recitation_count"), F.sum("repetitions").over(so_far).alias("total_count"),
+        F.sum("minutes").over(so_far).alias("total_duration_minutes"), F.sum("timed").over(so_far).alias("timed"),
+        F.min("first").over(so_far).alias("first_recitation_timestamp"),
+        F.max("last").over(so_far).alias("last_recitation_timestamp"),
+    )
+    shown = (F.col("version") >= F.col("first_version")) & (F.col("next_state").isNull() | (F.col("version") < F.col("next_state")))
     return (
-        seen.groupBy("run_id", "valid_from", "valid_to", *keys)
-        .agg(
-            F.sum("sessions").alias("recitation_count"), F.sum("repetitions").alias("total_count"),
-            F.sum("minutes").alias("total_duration_minutes"),
-            F.try_divide(F.sum("minutes"), F.sum("timed")).alias("avg_duration_minutes"),
-            F.min("first").alias("first_recitation_timestamp"), F.max("last").alias("last_recitation_timestamp"),
-        )
+        states.join(F.broadcast(versions), DAY_PARTITION).where(shown)
+        .withColumn("avg_duration_minutes", F.try_divide("total_duration_minutes", "timed"))
         .select(*DAILY_HISTORY.fieldNames())
     )
 

@@ -4,9 +4,15 @@ from __future__ import annotations
 
 from recitalytics.jobs import analytics, quality
 from recitalytics.plans.builds import Warehouse, build_daily_window, read_daily
+from recitalytics.plans.table_history import VERSIONS, daily_versions
 
 from tests.rows import EDGE_ROWS, NOW, WINDOW, raw_rows
 
+DAY_ROWS = (
+    "user_id string, mantra_name string, event_date date, count bigint, duration_minutes bigint, "
+    "recitation_timestamp timestamp_ntz, extracted_at timestamp_ntz"
+)
+
 
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
@@ -29,3 +35,14 @@ def test_no_python_in_sql_backed_jobs(spark, sf0001):
     for job in (analytics.user_mantra_streaks, analytics.top_users_by_sessions, quality.quarantine_raw_rows):
         plan = _plan(job(spark, sf0001))
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_daily_history_never_gathers_a_whole_day_in_one_task(spark):
+    rows = spark.createDataFrame([], DAY_ROWS)
+    versions = spark.createDataFrame([], VERSIONS)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "SortMergeJoin" not in _plan(daily_versions(rows, versions))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
