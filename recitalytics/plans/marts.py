@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 from recitalytics.functions import timestamp_literal
 from recitalytics.operators.cleanse import cleanse
 from recitalytics.operators.rollups import daily_rollup, lifetime_summary
-from recitalytics.plans.builds import Warehouse, read_daily, stage_and_audit
+from recitalytics.plans.builds import Warehouse, read_cleansed, read_daily, stage_and_audit
 from recitalytics.plans.journal import Change, carry_out
 from recitalytics.plans.quarantine import quarantine_and_pass
-from recitalytics.plans.refresh import stage
+from recitalytics.plans.refresh import lie_together, stage
 from recitalytics.schemas import CLEANSED_SPEC, DAILY_SPEC, DAY_PARTITION, LIFETIME_SPEC
-from recitalytics.sources.tables import read_table
+from recitalytics.sources.tables import COMPRESSION, read_table
 
 log = logging.getLogger(__name__)
 
@@ -30,24 +30,32 @@ _DAILY_FACTS = [c for c in DAILY_SPEC.columns if c != "processed_at"]
 def replace_all_tables(spark: SparkSession, rows: DataFrame, warehouse: Warehouse, now, audited: bool = True) -> None:
     """Build the cleansed, daily and lifetime tables from raw rows, replacing all stored rows.
 
-    All three pass their audits before any is written; ``audited=False`` leaves the audits out.
+    All three pass their audits before any is written.  ``audited=False`` leaves the audits
+    out, and each table is built from the one stored before it.
     """
 
-    def prepared(table: DataFrame, spec) -> DataFrame:
-        return stage_and_audit(table, spec)[0] if audited else stage(table)
-
-    cleansed = prepared(cleanse(rows, with_day=True), CLEANSED_SPEC)
-    daily = prepared(daily_rollup(cleansed, now), DAILY_SPEC)
-    lifetime = prepared(lifetime_summary(daily, now), LIFETIME_SPEC)
-    for table, spec in ((cleansed, CLEANSED_SPEC), (daily, DAILY_SPEC)):
+    def store(table: DataFrame, spec, gathered: bool = False) -> None:
         (
-            table.hint("rebalance", DAY_PARTITION)
+            (table if gathered else table.hint("rebalance", DAY_PARTITION))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "static")
+            .option("compression", COMPRESSION)
             .partitionBy(DAY_PARTITION)
             .parquet(warehouse.path(spec))
         )
-    lifetime.write.mode("overwrite").parquet(warehouse.path(LIFETIME_SPEC))
+
+    cleansed = cleanse(rows, with_day=True)
+    if audited:
+        cleansed, _ = stage_and_audit(cleansed, CLEANSED_SPEC)
+        daily, _ = stage_and_audit(daily_rollup(cleansed, now), DAILY_SPEC)
+        lifetime, _ = stage_and_audit(lifetime_summary(daily, now), LIFETIME_SPEC)
+        store(cleansed, CLEANSED_SPEC, lie_together(cleansed, DAY_PARTITION))
+        store(daily, DAILY_SPEC)
+    else:
+        store(cleansed, CLEANSED_SPEC, lie_together(cleansed, DAY_PARTITION))
+        store(daily_rollup(read_cleansed(spark, warehouse), now), DAILY_SPEC)
+        lifetime = lifetime_summary(read_daily(spark, warehouse), now)
+    lifetime.write.mode("overwrite").option("compression", COMPRESSION).parquet(warehouse.path(LIFETIME_SPEC))
 
 
 def build_marts(spark: SparkSession, raw: DataFrame, warehouse: Warehouse, now) -> DataFrame:

@@ -155,3 +155,11 @@ def test_quarantine_of_one_day_matches_the_whole_log(spark, odd_dir):
     whole = history.label_quarantine(raw).where(window_predicate(day, day))
     assert by_day.count() == subset.count() > 0
     assert by_day.exceptAll(whole).count() == 0 and whole.exceptAll(by_day).count() == 0
+
+
+def test_only_rows_with_few_candidate_ids_are_compared(spark):
+    rows = spark.range(20_000).select(F.concat(F.lit("s"), "id").alias("id")).unionByName(spark.createDataFrame([(None,)], "id string"))
+    wanted = rows.where("id like 's1999%'")
+    marked = history.may_be_among(rows, wanted)
+    assert marked.count() == 20_001 and marked.where("candidate").count() < 40
+    assert {r.id for r in history.with_id_among(rows, wanted).collect()} == {r.id for r in wanted.collect()}
