@@ -106,7 +106,7 @@ def erase_users(spark: SparkSession, tables: dict[str, StoredTable], user_ids: s
             counts.append((name, before, gone, before - gone))
             if gone and table.partition:
                 held = tuple(r.part for r in found if r.gone)
-                changes.append(Change(table.path, rows.where(in_partitions(table.partition, held) & ~theirs), table.partition, held))
+                changes.append(Change(table.path, rows.where(in_partitions(table.partition, held) & ~theirs), table.partition, held, gathered=True))
             elif gone:
                 changes.append(Change(table.path, rows.where(~theirs)))
         return changes, spark.createDataFrame(counts, ERASURE_REPORT)

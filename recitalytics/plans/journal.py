@@ -16,22 +16,26 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from recitalytics.plans.refresh import partition_folder, replace_partitions
-from recitalytics.sources.tables import read_note, write_note
+from recitalytics.sources.tables import COMPRESSION, read_note, write_note
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Change:
-    """New rows for the partitions ``column in values`` of a stored table, or for the whole table without a column."""
+    """New rows for the partitions ``column in values`` of a stored table, or for the whole table without a column.
+
+    ``gathered`` rows lie together by partition, as rows read from the table itself do.
+    """
 
     path: str
     rows: DataFrame
     column: str | None = None
     values: tuple = ()
+    gathered: bool = False
 
 
-_CHANGES = "name string, place int, path string, column string, folders array<string>"
+_CHANGES = "name string, place int, path string, column string, folders array<string>, gathered boolean"
 
 
 _PLANNED, _DONE = "planned", "done"
@@ -40,26 +44,26 @@ _PLANNED, _DONE = "planned", "done"
 def _write_plan(spark: SparkSession, journal: str, name: str, changes: list[Change], report: DataFrame) -> None:
     listed = []
     for place, change in enumerate(changes):
-        change.rows.write.mode("overwrite").parquet(f"{journal}/rows-{place}")
+        change.rows.write.mode("overwrite").option("compression", COMPRESSION).parquet(f"{journal}/rows-{place}")
         folders = [partition_folder(change.column, v) for v in change.values]
-        listed.append((name, place, change.path, change.column, folders))
+        listed.append((name, place, change.path, change.column, folders, change.gathered))
     report.write.mode("overwrite").parquet(f"{journal}/report")
     spark.createDataFrame(listed, _CHANGES).coalesce(1).write.mode("overwrite").parquet(f"{journal}/changes")
     write_note(spark, f"{journal}/state", _PLANNED)
 
 
-def _apply(spark: SparkSession, rows: DataFrame, path: str, column: str | None, folders: list[str]) -> None:
+def _apply(spark: SparkSession, rows: DataFrame, path: str, column: str | None, folders: list[str], gathered: bool) -> None:
     if column is None:
-        rows.write.mode("overwrite").parquet(path)
+        rows.write.mode("overwrite").option("compression", COMPRESSION).parquet(path)
     else:
-        replace_partitions(spark, rows, path, column, set(folders))
+        replace_partitions(spark, rows, path, column, set(folders), gathered)
 
 
 def _finish(spark: SparkSession, journal: str) -> tuple[str, DataFrame]:
     """Replace the rows of every table of the planned change; returns its name and report."""
     listed = spark.read.schema(_CHANGES).parquet(f"{journal}/changes").orderBy("place").collect()
-    for _, place, path, column, folders in listed:
-        _apply(spark, spark.read.parquet(f"{journal}/rows-{place}"), path, column, folders)
+    for _, place, path, column, folders, gathered in listed:
+        _apply(spark, spark.read.parquet(f"{journal}/rows-{place}"), path, column, folders, bool(gathered))
         log.info("replaced %s of %s", ", ".join(folders) or "all rows", path)
     for change in listed:
         copied = f"{journal}/rows-{change.place}"
