@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from recitalytics.functions import timestamp_literal
 from recitalytics.operators.cleanse import cleanse
+from recitalytics.operators.history import repeated_ids, with_id_among
 from recitalytics.operators.rollups import daily_rollup, lifetime_summary
 from recitalytics.plans.builds import Warehouse, read_cleansed, read_daily, stage_and_audit
 from recitalytics.plans.journal import Change, carry_out
@@ -71,17 +72,18 @@ def read_lifetime(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     return read_table(spark, warehouse.path(LIFETIME_SPEC), LIFETIME_SPEC.schema)
 
 
-def _days_of_new_rows(raw: DataFrame, after_load: int) -> set:
+def _days_of_new_rows(raw: DataFrame, after_load: int, repeated: DataFrame) -> set:
     """Days of every version of the sessions in new loads, and of new rows without an id.
 
     An edit may take a session from one day to another, and a second copy of an
-    id sends the first one to the quarantine, so old versions count too.  At most one value for each day.
+    id sends the first one to the quarantine, so old versions count too: those of the
+    ``repeated`` ids that the new loads sent.  At most one value for each day.
     """
-    new = raw.where(F.col("load_id") > after_load)
+    new = F.col("load_id") > after_load
     day = F.to_date("recitation_timestamp")
-    versions = raw.join(new.where(F.col("id").isNotNull()).select("id").distinct(), "id", "left_semi")
-    days = versions.select(day).union(new.where(F.col("id").isNull()).select(day)).distinct()
-    return {r[0] for r in days.collect()}
+    older = raw.where(~new).select("id", "recitation_timestamp")
+    versions = with_id_among(older, repeated.where(F.col("last_load") > after_load))
+    return {r[0] for r in raw.where(new).select(day).union(versions.select(day)).distinct().collect()}
 
 
 def update_marts(spark: SparkSession, raw: DataFrame, warehouse: Warehouse, after_load: int, now) -> DataFrame:
@@ -96,11 +98,12 @@ def update_marts(spark: SparkSession, raw: DataFrame, warehouse: Warehouse, afte
     """
 
     def plan() -> tuple[list[Change], DataFrame]:
-        days = _days_of_new_rows(raw, after_load)
+        repeated = stage(repeated_ids(raw))
+        days = _days_of_new_rows(raw, after_load, repeated)
         changed_days = spark.createDataFrame([(d,) for d in days if d is not None], "event_date date")
         if not days:
             return [], changed_days
-        usable = quarantine_and_pass(spark, raw, warehouse.quarantine, days)
+        usable = quarantine_and_pass(spark, raw, warehouse.quarantine, days, repeated)
         cleansed, _ = stage_and_audit(cleanse(usable, with_day=True), CLEANSED_SPEC)
         built, _ = stage_and_audit(daily_rollup(cleansed, now), DAILY_SPEC)
 
