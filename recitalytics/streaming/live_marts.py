@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from recitalytics.plans.builds import Warehouse
 from recitalytics.plans.marts import build_marts, update_marts
-from recitalytics.plans.refresh import stage, temporary_stages
+from recitalytics.plans.refresh import temporary_stages
 from recitalytics.schemas import LIFETIME_SPEC, RAW_LOG
-from recitalytics.sources.tables import path_exists, read_table
+from recitalytics.sources.tables import COMPRESSION, path_exists, read_table
 
 
 def follow_batch(batch: DataFrame, warehouse: Warehouse) -> None:
@@ -26,11 +26,12 @@ def follow_batch(batch: DataFrame, warehouse: Warehouse) -> None:
     spark = batch.sparkSession
     log_path = f"{warehouse.root}/raw"
     with temporary_stages(spark):
-        rows = stage(batch.select(*RAW_LOG.fieldNames()))
+        rows = batch.select(*RAW_LOG.fieldNames())
         first, now = rows.agg(F.min("load_id"), F.max("extracted_at")).first()
         if first is None:
             return
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load_id").parquet(log_path)
+        landing = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", COMPRESSION)
+        landing.partitionBy("load_id").parquet(log_path)
         log = read_table(spark, log_path, RAW_LOG)
         if path_exists(spark, f"{warehouse.path(LIFETIME_SPEC)}/_SUCCESS"):
             update_marts(spark, log, warehouse, first - 1, now)
