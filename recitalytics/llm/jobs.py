@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from recitalytics.llm.bpe import encode_and_decode
 from recitalytics.llm.filter_audit import document_failures, filter_interactions
 from recitalytics.llm.language import language_of, learn_languages
-from recitalytics.llm.language_model import katz_scores, train_katz
+from recitalytics.llm.language_model import katz_scores_within
 from recitalytics.llm.near_vectors import near_duplicate_vectors
 from recitalytics.llm.neighbours import nearest_neighbours
 from recitalytics.llm.packing import pack_documents
@@ -132,10 +132,8 @@ def score_language_model(spark: SparkSession, folder: str) -> DataFrame:
     """Log10 probability of every document, from a model of all but a fixed tenth of the documents."""
     docs = read(spark, folder, "documents").select("doc_id", "text")
     apart = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
-    model = train_katz(docs.where(~apart))
-    return katz_scores(docs, model).select(
-        "doc_id", apart.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
-        "base_score", "score",
+    return katz_scores_within(docs, ~apart).select(
+        "doc_id", apart.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
 
 
